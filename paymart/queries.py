@@ -10,10 +10,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import metrics
+from paymart.operators import metrics, turnover
 from paymart.sources import tables
 
 
+def _lines_quotes(spark, tables_dir):
+    return tables.batch_rows(spark, tables_dir), tables.rate_quotes(spark, tables_dir)
+
+
 def global_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily per-currency mart over every business day in the data."""
-    return metrics.global_metrics(tables.batch_rows(spark, tables_dir), tables.rate_quotes(spark, tables_dir))
+    return metrics.global_metrics(*_lines_quotes(spark, tables_dir))
+
+
+def converted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mart-eligible line with its day rate and converted amount."""
+    return turnover.converted_transactions(*_lines_quotes(spark, tables_dir))
+
+
+def monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart's measures per calendar month and currency."""
+    return turnover.monthly_metrics(*_lines_quotes(spark, tables_dir))
+
+
+def gross_and_net_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive, negative and net converted amounts per day and currency."""
+    return turnover.gross_and_net_turnover(*_lines_quotes(spark, tables_dir))
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and turnover per day, currency and status."""
+    return turnover.status_breakdown(*_lines_quotes(spark, tables_dir))
+
+
+def transaction_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, payments and turnover per day and transaction type."""
+    return turnover.transaction_type_mix(*_lines_quotes(spark, tables_dir))
+
+
+def country_currency_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover and senders per country and currency over the whole history."""
+    return turnover.country_currency_turnover(*_lines_quotes(spark, tables_dir))
+
+
+def hourly_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and turnover per hour and currency."""
+    return turnover.hourly_turnover(*_lines_quotes(spark, tables_dir))
+
+
+def excluded_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines left out of the mart for a negative account."""
+    return turnover.excluded_lines_report(*_lines_quotes(spark, tables_dir))
+
+
+def rate_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and currencies whose amounts pass unconverted for want of a midnight rate."""
+    return turnover.rate_coverage_gaps(*_lines_quotes(spark, tables_dir))
+
+
+def asof_rate_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart converted at the latest rate of the last eight days."""
+    return turnover.asof_rate_metrics(*_lines_quotes(spark, tables_dir))
+
+
+def turnover_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart turnover against the previous day and the trailing seven-day mean."""
+    return turnover.turnover_day_over_day(global_metrics(spark, tables_dir))

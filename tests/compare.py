@@ -25,10 +25,6 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, (list, tuple)):
@@ -38,11 +34,27 @@ def _norm(v):
     return v
 
 
+def _split(row):
+    """(exact part, float part) of a row; floats are compared with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<float>" if not math.isnan(v) else "nan")
+            floats.append(v)
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), tuple(floats)
+
+
 def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+    return Counter(_split(r)[0] for r in rows)
+
+
+def _close(a, b):
+    return all(math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9) for x, y in zip(a, b))
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str, float_cols: tuple[int, ...] = ()):
+def assert_same_rows(spark_df, tables_dir: str, sql: str):
     got = [tuple(r) for r in spark_df.collect()]
     want = duckdb_rows(tables_dir, sql)
     g, w = normalise(got), normalise(want)
@@ -52,3 +64,13 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, float_cols: tuple[int,
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected\nmissing: {missing}\nunexpected: {extra}"
         )
+    groups = {}
+    for r in got:
+        e, f = _split(r)
+        groups.setdefault(e, [[], []])[0].append(f)
+    for r in want:
+        e, f = _split(r)
+        groups[e][1].append(f)
+    for e, (a, b) in groups.items():
+        for x, y in zip(sorted(a), sorted(b)):
+            assert _close(x, y), f"row {e}: {x} vs {y}"
