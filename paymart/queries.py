@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import metrics, turnover
+from paymart.operators import accounts, metrics, turnover
 from paymart.sources import tables
 
 
@@ -76,3 +76,48 @@ def asof_rate_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def turnover_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart turnover against the previous day and the trailing seven-day mean."""
     return turnover.turnover_day_over_day(global_metrics(spark, tables_dir))
+
+
+def sender_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and day: lines, payments, currencies and turnover."""
+    return accounts.sender_daily_activity(*_lines_quotes(spark, tables_dir))
+
+
+def receiver_daily_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receiver and day: incoming lines, senders and inflow."""
+    return accounts.receiver_daily_inflow(*_lines_quotes(spark, tables_dir))
+
+
+def top_senders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten senders with the largest turnover on each day."""
+    return accounts.top_senders_daily(*_lines_quotes(spark, tables_dir))
+
+
+def top_account_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred sender-receiver pairs with the largest turnover over the whole history."""
+    return accounts.top_account_pairs(*_lines_quotes(spark, tables_dir))
+
+
+def round_trip_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account pairs paying each other on the same day."""
+    return accounts.round_trip_transfers(*_lines_quotes(spark, tables_dir))
+
+
+def first_seen_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, senders and first-time senders."""
+    return accounts.first_seen_senders(tables.batch_rows(spark, tables_dir))
+
+
+def rolling_active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and currency, distinct senders over the last seven days."""
+    return accounts.rolling_active_senders(tables.batch_rows(spark, tables_dir))
+
+
+def weekly_sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sender cohorts and their activity in later weeks."""
+    return accounts.weekly_sender_retention(tables.batch_rows(spark, tables_dir))
+
+
+def sender_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders making 20 or more lines within ten minutes."""
+    return accounts.sender_burst_alerts(tables.batch_rows(spark, tables_dir))

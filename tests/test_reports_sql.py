@@ -3,7 +3,7 @@
 import pytest
 
 from paymart import queries
-from paymart.operators import metrics, turnover
+from paymart.operators import accounts, metrics, turnover
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -19,6 +19,15 @@ CASES = {
     "rate_coverage_gaps": (queries.rate_coverage_gaps, turnover.RATE_COVERAGE_GAPS_SQL),
     "asof_rate_metrics": (queries.asof_rate_metrics, turnover.ASOF_RATE_METRICS_SQL),
     "turnover_day_over_day": (queries.turnover_day_over_day, turnover.TURNOVER_DAY_OVER_DAY_SQL),
+    "sender_daily_activity": (queries.sender_daily_activity, accounts.SENDER_DAILY_ACTIVITY_SQL),
+    "receiver_daily_inflow": (queries.receiver_daily_inflow, accounts.RECEIVER_DAILY_INFLOW_SQL),
+    "top_senders_daily": (queries.top_senders_daily, accounts.TOP_SENDERS_DAILY_SQL),
+    "top_account_pairs": (queries.top_account_pairs, accounts.TOP_ACCOUNT_PAIRS_SQL),
+    "round_trip_transfers": (queries.round_trip_transfers, accounts.ROUND_TRIP_TRANSFERS_SQL),
+    "first_seen_senders": (queries.first_seen_senders, accounts.FIRST_SEEN_SENDERS_SQL),
+    "rolling_active_senders": (queries.rolling_active_senders, accounts.ROLLING_ACTIVE_SENDERS_SQL),
+    "weekly_sender_retention": (queries.weekly_sender_retention, accounts.WEEKLY_SENDER_RETENTION_SQL),
+    "sender_burst_alerts": (queries.sender_burst_alerts, accounts.SENDER_BURST_ALERTS_SQL),
 }
 
 
