@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import accounts, metrics, turnover
+from paymart.operators import accounts, metrics, payments, turnover
 from paymart.sources import tables
 
 
@@ -121,3 +121,28 @@ def weekly_sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders making 20 or more lines within ten minutes."""
     return accounts.sender_burst_alerts(tables.batch_rows(spark, tables_dir))
+
+
+def operation_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest known state of every payment."""
+    return payments.operation_current_state(tables.batch_rows(spark, tables_dir))
+
+
+def duplicate_operation_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment ids on more than one batch line."""
+    return payments.duplicate_operation_ids(tables.batch_rows(spark, tables_dir))
+
+
+def operation_field_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose lines disagree on amount, currency or accounts."""
+    return payments.operation_field_conflicts(tables.batch_rows(spark, tables_dir))
+
+
+def settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from a payment's first line to its final status, per day and type."""
+    return payments.settlement_latency(tables.batch_rows(spark, tables_dir))
+
+
+def failure_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of final payments that failed or were blocked, per day and type."""
+    return payments.failure_rate_by_type(tables.batch_rows(spark, tables_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from paymart import queries
-from paymart.operators import accounts, metrics, turnover
+from paymart.operators import accounts, metrics, payments, turnover
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -28,6 +28,11 @@ CASES = {
     "rolling_active_senders": (queries.rolling_active_senders, accounts.ROLLING_ACTIVE_SENDERS_SQL),
     "weekly_sender_retention": (queries.weekly_sender_retention, accounts.WEEKLY_SENDER_RETENTION_SQL),
     "sender_burst_alerts": (queries.sender_burst_alerts, accounts.SENDER_BURST_ALERTS_SQL),
+    "operation_current_state": (queries.operation_current_state, payments.OPERATION_CURRENT_STATE_SQL),
+    "duplicate_operation_ids": (queries.duplicate_operation_ids, payments.DUPLICATE_OPERATION_IDS_SQL),
+    "operation_field_conflicts": (queries.operation_field_conflicts, payments.OPERATION_FIELD_CONFLICTS_SQL),
+    "settlement_latency": (queries.settlement_latency, payments.SETTLEMENT_LATENCY_SQL),
+    "failure_rate_by_type": (queries.failure_rate_by_type, payments.FAILURE_RATE_BY_TYPE_SQL),
 }
 
 
