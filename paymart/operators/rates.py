@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paymart import TARGET_CURRENCY
 from paymart.functions import money, parsing
+from paymart.schemas import RATE_TYPE
 
 # Upper bound of rows for broadcasting a rate table into a fact join
 # (about 40 bytes a row, so at most ~80 MB per executor).
@@ -174,3 +175,146 @@ SQL_MONEY_PER_ACCOUNT = (
     "CAST(CAST(sign(CAST({t} * 100000 AS HUGEINT)) * ((2 * abs(CAST({t} * 100000 AS HUGEINT)) + 1000 * {n})"
     " // (2000 * {n})) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2))"
 )
+
+
+def daily_target_rates(raw_quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
+    """Per day and source currency: the applied rate, the quotes behind it and how many differ."""
+    return target_rates(valid_quotes(raw_quotes), target)
+
+
+DAILY_TARGET_RATES_SQL = "WITH " + DAY_RATES_CTES + "\nSELECT business_date, currency_code, rate, quotes, distinct_rates FROM day_rates"
+
+
+def rate_day_changes(raw_quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
+    """Each day rate against the currency's previous day rate: change and gap in days.
+
+    The window is partitioned by currency over one row per day with a rate.
+    """
+    rates = day_rates(raw_quotes, target)
+    w = Window.partitionBy("currency_code").orderBy("business_date")
+    out = rates.select(
+        "business_date", "currency_code", "rate",
+        F.lag("business_date").over(w).alias("prev_date"),
+        F.lag("rate").over(w).alias("prev_rate"),
+    )
+    return out.select(
+        "business_date", "currency_code", "rate", "prev_date", "prev_rate",
+        F.when(F.col("prev_rate") != 0, F.col("rate").cast("double") / F.col("prev_rate").cast("double") - 1).alias("change"),
+        F.datediff("business_date", "prev_date").alias("gap_days"),
+    )
+
+
+RATE_DAY_CHANGES_SQL = "WITH " + DAY_RATES_CTES + """,
+l AS (SELECT business_date, currency_code, rate,
+             lag(business_date) OVER (PARTITION BY currency_code ORDER BY business_date) AS pd,
+             lag(rate) OVER (PARTITION BY currency_code ORDER BY business_date) AS pr FROM day_rates)
+SELECT business_date, currency_code, rate, pd, pr,
+       CASE WHEN pr <> 0 THEN CAST(rate AS DOUBLE) / CAST(pr AS DOUBLE) - 1 END,
+       CAST(datediff('day', pd, business_date) AS INTEGER) FROM l"""
+
+
+def cross_rate_consistency(raw_quotes: DataFrame, tolerance: float = 0.02,
+                           target: int = TARGET_CURRENCY) -> DataFrame:
+    """Direct midnight quotes between two non-target currencies that deviate from the
+    rate implied through the target currency by more than tolerance."""
+    quotes = valid_quotes(raw_quotes).where(is_midnight(F.col("date_update")))
+    lowest = quotes.groupBy("business_date", "currency_code", "currency_code_with").agg(
+        F.min("currency_with_div").alias("direct_rate")
+    )
+    into_target = lowest.where((F.col("currency_code_with") == target) & (F.col("direct_rate") != 0))
+    ra = into_target.select("business_date", "currency_code", F.col("direct_rate").alias("_ra"))
+    rb = into_target.select("business_date", F.col("currency_code").alias("currency_code_with"),
+                            F.col("direct_rate").alias("_rb"))
+    direct = lowest.where((F.col("currency_code") != target) & (F.col("currency_code_with") != target))
+    joined = direct.join(ra, ["business_date", "currency_code"]).join(rb, ["business_date", "currency_code_with"])
+    implied = F.col("_ra").cast("double") / F.col("_rb").cast("double")
+    out = joined.select(
+        "business_date", "currency_code", "currency_code_with", "direct_rate", implied.alias("implied_rate"),
+        (F.col("direct_rate").cast("double") / implied - 1).alias("deviation"),
+    )
+    return out.where(F.abs("deviation") > tolerance)
+
+
+CROSS_RATE_CONSISTENCY_SQL = "WITH " + DAY_RATES_CTES + """,
+low AS (SELECT business_date, currency_code AS a, currency_code_with AS b, min(currency_with_div) AS r
+        FROM valid_quotes WHERE date_update = CAST(business_date AS TIMESTAMP) GROUP BY 1, 2, 3),
+t AS (SELECT * FROM low WHERE b = 420 AND r <> 0),
+j AS (SELECT d.business_date, d.a, d.b, d.r, CAST(x.r AS DOUBLE) / CAST(y.r AS DOUBLE) AS implied
+      FROM low d JOIN t x ON x.business_date = d.business_date AND x.a = d.a
+                 JOIN t y ON y.business_date = d.business_date AND y.a = d.b
+      WHERE d.a <> 420 AND d.b <> 420)
+SELECT business_date, a, b, r, implied, CAST(r AS DOUBLE) / implied - 1 FROM j
+WHERE abs(CAST(r AS DOUBLE) / implied - 1) > 0.02"""
+
+
+def rate_quote_anomalies(raw_quotes: DataFrame) -> DataFrame:
+    """Problem quotes: invalid lines, exact repeats, conflicting midnight repeats, off-midnight stamps."""
+    p = parsed_quotes(raw_quotes)
+    text_key = [F.col("date_update_text").alias("date_update"), F.col("currency_code_text").alias("currency_code"),
+                F.col("currency_code_with_text").alias("currency_code_with")]
+    null_rate = F.lit(None).cast(RATE_TYPE)
+    invalid = p.where(~F.col("is_valid")).groupBy(*text_key).agg(F.count(F.lit(1)).alias("lines")).select(
+        F.lit("invalid").alias("kind"), "date_update", "currency_code", "currency_code_with", "lines",
+        null_rate.alias("min_rate"), null_rate.alias("max_rate"),
+    )
+    valid = p.where("is_valid")
+    repeated_texts = (
+        valid.groupBy("date_update_text", "currency_code_text", "currency_code_with_text", "rate_text")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("date_update_text", "currency_code_text", "currency_code_with_text")
+        .distinct()
+    )
+    repeat = (
+        valid.join(repeated_texts, ["date_update_text", "currency_code_text", "currency_code_with_text"], "left_semi")
+        .groupBy(*text_key)
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("currency_with_div").alias("min_rate"),
+             F.max("currency_with_div").alias("max_rate"))
+        .select(F.lit("repeat").alias("kind"), "date_update", "currency_code", "currency_code_with", "lines",
+                "min_rate", "max_rate")
+    )
+    norm_key = [F.date_format("date_update", "yyyy-MM-dd HH:mm:ss").alias("date_update"),
+                F.col("currency_code").cast("string").alias("currency_code"),
+                F.col("currency_code_with").cast("string").alias("currency_code_with")]
+    stats = [F.count(F.lit(1)).alias("lines"), F.min("currency_with_div").alias("min_rate"),
+             F.max("currency_with_div").alias("max_rate")]
+    midnight = is_midnight(F.col("date_update"))
+    conflict = (
+        valid.where(midnight)
+        .groupBy(*norm_key)
+        .agg(*stats, F.count_distinct("currency_with_div").alias("_k"))
+        .where("_k > 1")
+        .select(F.lit("conflict").alias("kind"), "date_update", "currency_code", "currency_code_with", "lines",
+                "min_rate", "max_rate")
+    )
+    off = (
+        valid.where(~midnight)
+        .groupBy(*norm_key)
+        .agg(*stats)
+        .select(F.lit("off_midnight").alias("kind"), "date_update", "currency_code", "currency_code_with", "lines",
+                "min_rate", "max_rate")
+    )
+    return invalid.unionByName(repeat).unionByName(conflict).unionByName(off)
+
+
+RATE_QUOTE_ANOMALIES_SQL = "WITH " + DAY_RATES_CTES + """,
+pv AS (SELECT *, date_update IS NOT NULL AND currency_code IS NOT NULL AND currency_code_with IS NOT NULL
+                 AND currency_with_div IS NOT NULL AS ok FROM parsed_quotes),
+rep AS (SELECT DISTINCT date_update_text, currency_code_text, currency_code_with_text FROM pv WHERE ok
+        GROUP BY date_update_text, currency_code_text, currency_code_with_text, rate_text HAVING count(*) > 1)
+SELECT 'invalid', date_update_text, currency_code_text, currency_code_with_text, count(*),
+       CAST(NULL AS DECIMAL(12,3)), CAST(NULL AS DECIMAL(12,3))
+FROM pv WHERE NOT ok GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'repeat', date_update_text, currency_code_text, currency_code_with_text, count(*), min(currency_with_div),
+       max(currency_with_div)
+FROM pv SEMI JOIN rep USING (date_update_text, currency_code_text, currency_code_with_text) WHERE ok GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'conflict', strftime(date_update, '%Y-%m-%d %H:%M:%S'), CAST(currency_code AS VARCHAR),
+       CAST(currency_code_with AS VARCHAR), count(*), min(currency_with_div), max(currency_with_div)
+FROM pv WHERE ok AND date_update = CAST(CAST(date_update AS DATE) AS TIMESTAMP) GROUP BY 2, 3, 4
+HAVING count(DISTINCT currency_with_div) > 1
+UNION ALL
+SELECT 'off_midnight', strftime(date_update, '%Y-%m-%d %H:%M:%S'), CAST(currency_code AS VARCHAR),
+       CAST(currency_code_with AS VARCHAR), count(*), min(currency_with_div), max(currency_with_div)
+FROM pv WHERE ok AND date_update <> CAST(CAST(date_update AS DATE) AS TIMESTAMP) GROUP BY 2, 3, 4"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import accounts, metrics, payments, turnover
+from paymart.operators import accounts, batches, metrics, payments, rates, turnover
 from paymart.sources import tables
 
 
@@ -146,3 +146,48 @@ def settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of final payments that failed or were blocked, per day and type."""
     return payments.failure_rate_by_type(tables.batch_rows(spark, tables_dir))
+
+
+def batch_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch files whose header differs from the declared column order."""
+    return batches.batch_header_drift(tables.batch_objects(spark, tables_dir))
+
+
+def redelivered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch files delivered more than once under different names."""
+    return batches.redelivered_batches(tables.batch_objects(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, lines that arrived after the day's scheduled load."""
+    return batches.late_arrival_report(tables.batch_rows(spark, tables_dir), tables.batch_objects(spark, tables_dir))
+
+
+def staged_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and day, lines a load would stage and how many are invalid."""
+    return batches.staged_row_counts(*_lines_quotes(spark, tables_dir))
+
+
+def constraint_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, column and rule, batch lines breaking a declared constraint."""
+    return batches.constraint_violation_report(tables.batch_rows(spark, tables_dir))
+
+
+def daily_target_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate into the reporting currency applied per day and currency."""
+    return rates.daily_target_rates(tables.rate_quotes(spark, tables_dir))
+
+
+def rate_day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each currency's applied rate."""
+    return rates.rate_day_changes(tables.rate_quotes(spark, tables_dir))
+
+
+def cross_rate_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct cross quotes that deviate from the rate implied through the reporting currency."""
+    return rates.cross_rate_consistency(tables.rate_quotes(spark, tables_dir))
+
+
+def rate_quote_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid, repeated, conflicting and off-midnight rate quotes."""
+    return rates.rate_quote_anomalies(tables.rate_quotes(spark, tables_dir))

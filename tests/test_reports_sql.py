@@ -3,7 +3,7 @@
 import pytest
 
 from paymart import queries
-from paymart.operators import accounts, metrics, payments, turnover
+from paymart.operators import accounts, batches, metrics, payments, rates, turnover
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -33,6 +33,15 @@ CASES = {
     "operation_field_conflicts": (queries.operation_field_conflicts, payments.OPERATION_FIELD_CONFLICTS_SQL),
     "settlement_latency": (queries.settlement_latency, payments.SETTLEMENT_LATENCY_SQL),
     "failure_rate_by_type": (queries.failure_rate_by_type, payments.FAILURE_RATE_BY_TYPE_SQL),
+    "batch_header_drift": (queries.batch_header_drift, batches.BATCH_HEADER_DRIFT_SQL),
+    "redelivered_batches": (queries.redelivered_batches, batches.REDELIVERED_BATCHES_SQL),
+    "late_arrival_report": (queries.late_arrival_report, batches.LATE_ARRIVAL_REPORT_SQL),
+    "staged_row_counts": (queries.staged_row_counts, batches.STAGED_ROW_COUNTS_SQL),
+    "constraint_violation_report": (queries.constraint_violation_report, batches.CONSTRAINT_VIOLATION_REPORT_SQL),
+    "daily_target_rates": (queries.daily_target_rates, rates.DAILY_TARGET_RATES_SQL),
+    "rate_day_changes": (queries.rate_day_changes, rates.RATE_DAY_CHANGES_SQL),
+    "cross_rate_consistency": (queries.cross_rate_consistency, rates.CROSS_RATE_CONSISTENCY_SQL),
+    "rate_quote_anomalies": (queries.rate_quote_anomalies, rates.RATE_QUOTE_ANOMALIES_SQL),
 }
 
 
