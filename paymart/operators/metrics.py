@@ -84,7 +84,7 @@ def converted_lines(raw_lines: DataFrame, raw_quotes: DataFrame, first=None, las
     return R.convert(L.mart_lines(raw_lines, first, last, keep), R.day_rates(raw_quotes, target))
 
 
-def _mart_select_sql(period: str) -> str:
+def _mart_select_sql(period: str, where: str = "TRUE") -> str:
     return (
         f"SELECT {period} AS date_update, currency_code AS currency_from, "
         + R.SQL_ROUND_MONEY.format(x="sum(converted_amount)") + " AS amount_total, "
@@ -92,7 +92,7 @@ def _mart_select_sql(period: str) -> str:
         + R.SQL_MONEY_PER_ACCOUNT.format(t="sum(converted_amount)", n="count(DISTINCT account_number_from)")
         + " AS avg_transactions_per_account, "
         "count(DISTINCT account_number_from) AS cnt_accounts_make_transactions "
-        "FROM converted_lines GROUP BY 1, 2"
+        f"FROM converted_lines WHERE {where} GROUP BY 1, 2"
     )
 
 

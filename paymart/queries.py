@@ -8,10 +8,17 @@ to the caller.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paymart.operators import accounts, batches, metrics, payments, rates, turnover
-from paymart.sources import tables
+from paymart.operators import accounts, batches, mart, metrics, payments, rates, turnover
+from paymart.operators import lines as lines_mod
+from paymart.plans import mart as mart_plans
+from paymart.plans import staging
+from paymart.sources import scratch, tables
+from paymart.sources import store as S
 
 
 def _lines_quotes(spark, tables_dir):
@@ -191,3 +198,201 @@ def cross_rate_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_quote_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid, repeated, conflicting and off-midnight rate quotes."""
     return rates.rate_quote_anomalies(tables.rate_quotes(spark, tables_dir))
+
+
+# Parameters of the single-day jobs when run as named reports: a business day
+# inside the history whose quotes and lines are all valid, and the run date
+# that processes it.
+DEFAULT_DAY = dt.date(2022, 10, 11)
+DEFAULT_RUN_DATE = DEFAULT_DAY + dt.timedelta(days=1)
+# Landing-time cutoff of the incremental refresh report.
+DEFAULT_CUTOFF = dt.datetime(2022, 11, 20, 0, 0, 0)
+
+
+def _store(spark: SparkSession, name: str) -> S.Store:
+    return S.Store(scratch.new_work_dir(spark, name))
+
+
+def mart_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken rows of the stored mart."""
+    return mart.mart_integrity_check(tables.mart_prior(spark, tables_dir), tables.batch_rows(spark, tables_dir))
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored mart against a fresh computation over the same days."""
+    return mart.mart_reconciliation(tables.mart_prior(spark, tables_dir), global_metrics(spark, tables_dir))
+
+
+def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every valid line and return the rejected ones with their reasons."""
+    store = _store(spark, "quarantine")
+    staging.quarantine_lines(tables.batch_rows(spark, tables_dir), store)
+    return spark.read.parquet(store.quarantine)
+
+
+def load_rates_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load DEFAULT_DAY's quotes into an empty staging store; the staged rows of that day."""
+    store = _store(spark, "load-rates")
+    staging.load_rates_day(spark, tables.rate_quotes(spark, tables_dir), store, DEFAULT_DAY)
+    return S.read_currencies(spark, store).where(F.col("business_date") == F.lit(DEFAULT_DAY)).drop("business_date")
+
+
+def load_transactions_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load DEFAULT_DAY's lines into an empty staging store; the staged rows of that day."""
+    store = _store(spark, "load-transactions")
+    staging.load_transactions_day(spark, tables.batch_rows(spark, tables_dir), store, DEFAULT_DAY)
+    return S.read_transactions(spark, store).where(F.col("business_date") == F.lit(DEFAULT_DAY))
+
+
+def load_staging_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled import of DEFAULT_DAY into an empty store; the loader's report."""
+    store = _store(spark, "load-staging")
+    try:
+        results = staging.load_staging_day(spark, *_lines_quotes(spark, tables_dir), store, DEFAULT_DAY)
+    except staging.LoadError:
+        results = []
+    return staging.results_frame(spark, results)
+
+
+def delete_staged_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every valid line, delete DEFAULT_DAY, and return the staging table."""
+    store = _store(spark, "delete-day")
+    staging.stage_all_valid(*_lines_quotes(spark, tables_dir), store)
+    staging.delete_staged_day(spark, store, DEFAULT_DAY)
+    return S.read_transactions(spark, store)
+
+
+def append_batch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every valid line, append them all again, and return the staging table."""
+    store = _store(spark, "append")
+    raw = tables.batch_rows(spark, tables_dir)
+    staging.append_lines(raw, store)
+    staging.append_lines(raw, store)
+    return S.read_transactions(spark, store)
+
+
+def refresh_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """With all valid data staged and the stored mart seeded, refresh the mart for
+    DEFAULT_RUN_DATE (processing the day before) and return the whole mart."""
+    store = _store(spark, "refresh")
+    staging.stage_all_valid(*_lines_quotes(spark, tables_dir), store)
+    mart_plans.seed_mart(store, tables.mart_prior(spark, tables_dir))
+    mart_plans.refresh_mart(spark, store, DEFAULT_RUN_DATE)
+    return S.read_mart(spark, store)
+
+
+def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every business day of the data into empty staging and the stored mart."""
+    store = _store(spark, "backfill")
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    first, last = staging.data_day_range(lines, quotes)
+    mart_plans.seed_mart(store, tables.mart_prior(spark, tables_dir))
+    mart_plans.backfill_range(spark, lines, quotes, store, first, last)
+    return S.read_mart(spark, store)
+
+
+def daily_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run for DEFAULT_RUN_DATE after earlier runs staged every valid day before it."""
+    store = _store(spark, "daily")
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    first, _ = staging.data_day_range(lines, quotes)
+    before = DEFAULT_RUN_DATE - dt.timedelta(days=1)
+    if first <= before:
+        staging.load_staging_range(spark, lines, quotes, store, first, before)
+    mart_plans.seed_mart(store, tables.mart_prior(spark, tables_dir))
+    mart_plans.daily_scheduled_run(spark, lines, quotes, store, DEFAULT_RUN_DATE)
+    return S.read_mart(spark, store)
+
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the mart days touched by files landed after DEFAULT_CUTOFF into the stored mart."""
+    store = _store(spark, "incremental")
+    mart_plans.seed_mart(store, tables.mart_prior(spark, tables_dir))
+    mart_plans.incremental_mart_refresh(spark, *_lines_quotes(spark, tables_dir),
+                                        tables.batch_objects(spark, tables_dir), store, DEFAULT_CUTOFF)
+    return S.read_mart(spark, store)
+
+
+def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the mart of every day as CSV and return the export read back."""
+    path = scratch.new_work_dir(spark, "export") + "/global_metrics_csv"
+    mart_plans.export_mart_csv(global_metrics(spark, tables_dir), path)
+    return mart_plans.read_mart_csv(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs above leave behind, over views of the raw
+# tables; used as independent checks of the Spark jobs.
+
+_D = f"DATE '{DEFAULT_DAY.isoformat()}'"
+_ALL_CTES = "WITH " + lines_mod.VALID_LINES_CTES + "," + rates.DAY_RATES_CTES
+
+
+def _upsert_sql(fresh_where: str, extra_ctes: str = "") -> str:
+    return _ALL_CTES + extra_ctes + """,
+fresh AS (""" + metrics._mart_select_sql("business_date", fresh_where) + """)
+SELECT * FROM mart_prior m WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.date_update = m.date_update AND f.currency_from = m.currency_from)
+UNION ALL SELECT * FROM fresh"""
+
+
+# Per-day validity of quotes and lines, as the loaders judge it.
+_DAY_STATUS_CTES = """,
+bad_times AS (
+  SELECT (SELECT count(*) FROM parsed_quotes WHERE date_update_text IS NOT NULL AND date_update IS NULL) AS q,
+         (SELECT count(*) FROM batch_lines WHERE transaction_dt IS NOT NULL AND NOT (
+            regexp_full_match(transaction_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?')
+            AND try_cast(transaction_dt AS TIMESTAMP) IS NOT NULL)) AS t
+),
+quote_days AS (
+  SELECT CAST(date_update AS DATE) AS d,
+         bool_and(date_update IS NOT NULL AND currency_code IS NOT NULL AND currency_code_with IS NOT NULL
+                  AND currency_with_div IS NOT NULL) AS ok
+  FROM parsed_quotes WHERE date_update IS NOT NULL GROUP BY 1
+),
+line_days AS (
+  SELECT CAST(try_cast(transaction_dt AS TIMESTAMP) AS DATE) AS d, count(*) AS n
+  FROM batch_lines
+  WHERE regexp_full_match(transaction_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?')
+    AND try_cast(transaction_dt AS TIMESTAMP) IS NOT NULL
+  GROUP BY 1
+),
+valid_days AS (SELECT d, count(*) AS n FROM (SELECT CAST(transaction_dt AS DATE) AS d FROM valid_lines) GROUP BY 1),
+good_days AS (
+  SELECT l.d FROM line_days l LEFT JOIN valid_days v USING (d) LEFT JOIN quote_days q USING (d), bad_times b
+  WHERE l.n = coalesce(v.n, 0) AND coalesce(q.ok, true) AND b.q = 0 AND b.t = 0
+)"""
+
+LOAD_RATES_DAY_SQL = "WITH " + rates.DAY_RATES_CTES + f"""
+SELECT date_update, currency_code, currency_code_with, currency_with_div FROM parsed_quotes
+WHERE CAST(date_update AS DATE) = {_D}"""
+
+LOAD_TRANSACTIONS_DAY_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+       amount, transaction_dt, business_date FROM valid_lines WHERE business_date = {_D}"""
+
+LOAD_STAGING_DAY_SQL = _ALL_CTES + f"""
+SELECT 'currencies', {_D}, count(*), 'replaced' FROM parsed_quotes WHERE CAST(date_update AS DATE) = {_D}
+UNION ALL
+SELECT 'transactions', {_D}, count(*), 'replaced' FROM valid_lines WHERE business_date = {_D}"""
+
+DELETE_STAGED_DAY_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+       amount, transaction_dt, business_date FROM valid_lines WHERE business_date <> {_D}"""
+
+APPEND_BATCH_LINES_SQL = "WITH " + lines_mod.VALID_LINES_CTES + """,
+v AS (SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+             amount, transaction_dt, business_date FROM valid_lines)
+SELECT * FROM v UNION ALL SELECT * FROM v"""
+
+REFRESH_MART_SQL = _upsert_sql(f"business_date = {_D}")
+
+BACKFILL_RANGE_SQL = _upsert_sql("business_date IN (SELECT d FROM good_days)", _DAY_STATUS_CTES)
+
+DAILY_SCHEDULED_RUN_SQL = _upsert_sql(f"business_date = {_D} AND {_D} IN (SELECT d FROM good_days)",
+                                      _DAY_STATUS_CTES)
+
+INCREMENTAL_MART_REFRESH_SQL = _upsert_sql(
+    "business_date IN (SELECT DISTINCT v.business_date FROM valid_lines v JOIN batch_objects o "
+    f"ON o.object_key = v.batch_file WHERE o.last_modified > TIMESTAMP '{DEFAULT_CUTOFF.isoformat(sep=' ')}')"
+)
