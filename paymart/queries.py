@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import accounts, batches, mart, metrics, payments, rates, turnover
+from paymart.operators import accounts, approx, batches, graph, mart, metrics, payments, rates, turnover
 from paymart.operators import lines as lines_mod
 from paymart.plans import mart as mart_plans
 from paymart.plans import staging
@@ -396,3 +396,28 @@ INCREMENTAL_MART_REFRESH_SQL = _upsert_sql(
     "business_date IN (SELECT DISTINCT v.business_date FROM valid_lines v JOIN batch_objects o "
     f"ON o.object_key = v.batch_file WHERE o.last_modified > TIMESTAMP '{DEFAULT_CUTOFF.isoformat(sep=' ')}')"
 )
+
+
+def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct senders per day and currency."""
+    return approx.approx_distinct_senders(tables.batch_rows(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate converted-amount quantiles per currency over the whole history."""
+    return approx.approx_amount_quantiles(*_lines_quotes(spark, tables_dir))
+
+
+def approx_heavy_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, senders making at least one percent of the day's lines."""
+    return approx.approx_heavy_senders(tables.batch_rows(spark, tables_dir))
+
+
+def account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the payment graph."""
+    return graph.account_components(tables.batch_rows(spark, tables_dir))
+
+
+def account_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts ranked by a damped random walk over payment flows."""
+    return graph.account_flow_rank(tables.batch_rows(spark, tables_dir))
