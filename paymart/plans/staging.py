@@ -222,3 +222,20 @@ def data_day_range(raw_lines: DataFrame, raw_quotes: DataFrame) -> tuple[dt.date
     los = [x.date() for x in (a["lo"], b["lo"]) if x is not None]
     his = [x.date() for x in (a["hi"], b["hi"]) if x is not None]
     return min(los), max(his)
+
+
+def replace_day_external(spark: SparkSession, raw_lines: DataFrame, url: str, table: str, day: dt.date,
+                         properties: dict | None = None) -> int:
+    """Validate day's lines as load_transactions_day does, then replace the day in an
+    external SQL table (delete, then insert).  Returns the rows written."""
+    from paymart.sources import jdbc
+
+    status = check_line_days(raw_lines, day, day)
+    if status["bad_time"]:
+        raise LoadError(f"{status['bad_time']} transaction times are not real times")
+    n, bad = status["days"].get(day, (0, 0))
+    if bad:
+        raise LoadError(f"{bad} of {n} lines of {day} are invalid")
+    jdbc.create_table(spark, url, table, staged_lines(raw_lines, [day]), properties)
+    jdbc.replace_day(spark, staged_lines(raw_lines, [day]), url, table, day, n, properties)
+    return n

@@ -9,6 +9,7 @@ to the caller.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from paymart.operators import accounts, approx, batches, graph, mart, metrics, p
 from paymart.operators import lines as lines_mod
 from paymart.plans import mart as mart_plans
 from paymart.plans import staging
-from paymart.sources import scratch, tables
+from paymart.sources import layout, scratch, tables
 from paymart.sources import store as S
 
 
@@ -421,3 +422,53 @@ def account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts ranked by a damped random walk over payment flows."""
     return graph.account_flow_rank(tables.batch_rows(spark, tables_dir))
+
+
+def write_staging_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the staging and mart tables with their layout from every valid line and quote,
+    apply 'ignore' (a no-op on existing tables) and return staging transactions."""
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    database = "paymart_" + uuid.uuid4().hex[:12]
+    location = scratch.new_work_dir(spark, "layout")
+    typed_lines = lines_mod.valid_lines(lines)
+    typed_quotes = rates.valid_quotes(quotes)
+    mart_rows = metrics.global_metrics(lines, quotes)
+    layout.write_staging_layout(spark, typed_lines, typed_quotes, mart_rows, database, location, "overwrite")
+    layout.write_staging_layout(spark, typed_lines, typed_quotes, mart_rows, database, location, "ignore")
+    return spark.table(f"{database}.transactions")
+
+
+def build_projections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the rate and transaction projections; return the rate projection."""
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    database = "paymart_" + uuid.uuid4().hex[:12]
+    location = scratch.new_work_dir(spark, "projections")
+    layout.build_projections(spark, rates.valid_quotes(quotes), lines_mod.valid_lines(lines), database, location)
+    return spark.table(f"{database}.currencies_proj")
+
+
+def replace_day_external(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace DEFAULT_DAY in an external SQL table, twice (a rerun), and read that day back.
+
+    The external table lives in an in-process Derby database private to this
+    session; a deployment passes its own JDBC URL to plans.staging.replace_day_external.
+    """
+    from paymart.sources import jdbc
+
+    url = f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
+    lines = tables.batch_rows(spark, tables_dir)
+    for _ in range(2):
+        staging.replace_day_external(spark, lines, url, "staged_transactions", DEFAULT_DAY)
+    return jdbc.read_day(spark, url, "staged_transactions", DEFAULT_DAY)
+
+
+LOAD_DAY_COLUMNS_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+       amount, transaction_dt FROM valid_lines WHERE business_date = {_D}"""
+
+WRITE_STAGING_LAYOUT_SQL = "WITH " + lines_mod.VALID_LINES_CTES + """
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+       amount, transaction_dt, business_date FROM valid_lines"""
+
+BUILD_PROJECTIONS_SQL = "WITH " + rates.DAY_RATES_CTES + """
+SELECT date_update, currency_code, currency_code_with, currency_with_div FROM valid_quotes"""
