@@ -44,6 +44,10 @@ class Store:
     def quarantine(self) -> str:
         return f"{self.root}/staging/quarantine"
 
+    def run_folder(self, run_id: str) -> str:
+        """Private state of one logical run (kept across its restarts)."""
+        return f"{self.root}/_runs/{run_id}"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when path holds a readable Parquet dataset."""
@@ -54,6 +58,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to path has committed (its _SUCCESS marker exists)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema, partition_col: str) -> DataFrame:
     """A day-partitioned table; a table never written reads as empty with its schema."""
     if not _exists(spark, path):
