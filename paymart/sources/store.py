@@ -58,6 +58,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when path holds a readable Parquet dataset."""
+    return _exists(spark, path)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to path has committed (its _SUCCESS marker exists)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
