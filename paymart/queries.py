@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import accounts, approx, batches, graph, mart, metrics, payments, rates, turnover
+from paymart.operators import accounts, approx, batches, graph, mart, metrics, models, payments, rates, turnover
 from paymart.operators import lines as lines_mod
 from paymart.plans import mart as mart_plans
 from paymart.plans import staging
@@ -472,3 +472,23 @@ SELECT operation_id, account_number_from, account_number_to, currency_code, coun
 
 BUILD_PROJECTIONS_SQL = "WITH " + rates.DAY_RATES_CTES + """
 SELECT date_update, currency_code, currency_code_with, currency_with_div FROM valid_quotes"""
+
+
+def failed_payment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of later payments from a model of which payments end failed or blocked."""
+    return models.failed_payment_model(tables.batch_rows(spark, tables_dir))
+
+
+def daily_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each currency's daily mart line count for the last week of November."""
+    return models.daily_count_forecast(global_metrics(spark, tables_dir))
+
+
+def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each payment's amount is for its sender, currency and hour."""
+    return models.amount_anomaly_scores(*_lines_quotes(spark, tables_dir))
+
+
+def sender_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of sending accounts by behaviour."""
+    return models.sender_segments(*_lines_quotes(spark, tables_dir))
