@@ -109,18 +109,31 @@ def is_valid_line() -> Column:
     return ok
 
 
-def typed_line_columns() -> list[Column]:
-    """The nine staged columns typed as the staging table declares, plus business_date."""
-    ts = parse_timestamp(F.col("transaction_dt"))
+def typed_line_columns(checked: bool = True) -> list[Column]:
+    """The nine staged columns typed as the staging table declares, plus business_date.
+
+    checked=True is for lines already known to be valid: the layout checks
+    have passed, so plain casts suffice and the regular expressions are not
+    evaluated a second time.  checked=False types any line, null where a
+    field does not parse.
+    """
+    if checked:
+        ts = F.col("transaction_dt").try_cast("timestamp_ntz")
+        ints = {c: F.col(c).try_cast("bigint") for c in ("account_number_from", "account_number_to", "currency_code")}
+        amount = F.col("amount").try_cast(AMOUNT_TYPE)
+    else:
+        ts = parse_timestamp(F.col("transaction_dt"))
+        ints = {c: parse_bigint(F.col(c)) for c in ("account_number_from", "account_number_to", "currency_code")}
+        amount = parse_amount(F.col("amount"))
     return [
         F.col("operation_id"),
-        parse_bigint(F.col("account_number_from")).alias("account_number_from"),
-        parse_bigint(F.col("account_number_to")).alias("account_number_to"),
-        parse_bigint(F.col("currency_code")).alias("currency_code"),
+        ints["account_number_from"].alias("account_number_from"),
+        ints["account_number_to"].alias("account_number_to"),
+        ints["currency_code"].alias("currency_code"),
         F.col("country"),
         F.col("status"),
         F.col("transaction_type"),
-        parse_amount(F.col("amount")).alias("amount"),
+        amount.alias("amount"),
         ts.alias("transaction_dt"),
         ts.cast("date").alias("business_date"),
     ]

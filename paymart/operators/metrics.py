@@ -69,7 +69,7 @@ def global_metrics(
     its single days' results.
     """
     lines = L.mart_lines(raw_lines, first, last)
-    return mart_from_staged(lines, R.day_rates(raw_quotes, target))
+    return mart_from_staged(lines, R.day_rates(raw_quotes, target, first, last))
 
 
 def mart_from_staged(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def mart_from_staged(lines: DataFrame, rates: DataFrame) -> DataFrame:
 def converted_lines(raw_lines: DataFrame, raw_quotes: DataFrame, first=None, last=None,
                     target: int = TARGET_CURRENCY, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mart-eligible lines with rate and converted_amount."""
-    return R.convert(L.mart_lines(raw_lines, first, last, keep), R.day_rates(raw_quotes, target))
+    return R.convert(L.mart_lines(raw_lines, first, last, keep), R.day_rates(raw_quotes, target, first, last))
 
 
 def _mart_select_sql(period: str, where: str = "TRUE") -> str:

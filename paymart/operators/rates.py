@@ -12,6 +12,8 @@ fact joins only after its row count has been checked against a limit.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +83,18 @@ def target_rates(quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
     )
 
 
-def day_rates(raw_quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
-    """(business_date, currency_code, rate) from the raw rate history."""
-    return target_rates(valid_quotes(raw_quotes), target).select("business_date", "currency_code", "rate")
+def day_rates(raw_quotes: DataFrame, target: int = TARGET_CURRENCY, first=None, last=None) -> DataFrame:
+    """(business_date, currency_code, rate) from the raw rate history, optionally of a day range.
+
+    A day range is also stated on the raw date_update text (valid quote times
+    start with their day), so the scan can skip row groups.
+    """
+    quotes = raw_quotes
+    if first is not None:
+        quotes = quotes.where(F.col("date_update") >= F.lit(first.isoformat()))
+    if last is not None:
+        quotes = quotes.where(F.col("date_update") < F.lit((last + dt.timedelta(days=1)).isoformat()))
+    return target_rates(valid_quotes(quotes), target).select("business_date", "currency_code", "rate")
 
 
 def dedup_first_quote(quotes: DataFrame) -> DataFrame:
