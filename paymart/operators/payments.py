@@ -165,19 +165,22 @@ FROM agg WHERE a OR b OR c OR d"""
 
 def settlement_latency(raw_lines: DataFrame) -> DataFrame:
     """Per first day and transaction type: median, 95th percentile and maximum seconds
-    from a payment's first line to its final status (exact, linear interpolation)."""
+    from a payment's first line to its final status (exact, linear interpolation).
+
+    Percentiles come from a distributed sort (operators.quantiles), so a large
+    (day, type) group is never gathered in one task.
+    """
+    from paymart.operators.quantiles import exact_percentiles
+
     final = current_state(raw_lines).where("is_final")
     latency = F.timestamp_diff("MICROSECOND", F.col("first_dt"), F.col("transaction_dt")) / F.lit(1_000_000.0)
-    return (
-        final.select(F.col("first_dt").cast("date").alias("business_date"), "transaction_type",
-                     latency.alias("latency"))
-        .groupBy("business_date", "transaction_type")
-        .agg(
-            F.count(F.lit(1)).alias("payments"),
-            F.percentile("latency", 0.5).alias("p50_seconds"),
-            F.percentile("latency", 0.95).alias("p95_seconds"),
-            F.max("latency").alias("max_seconds"),
-        )
+    lat = final.select(F.col("first_dt").cast("date").alias("business_date"), "transaction_type",
+                       latency.alias("latency"))
+    keys = ["business_date", "transaction_type"]
+    pct = exact_percentiles(lat, keys, "latency", {"p50_seconds": 0.5, "p95_seconds": 0.95})
+    top = lat.groupBy(*keys).agg(F.max("latency").alias("max_seconds"))
+    return pct.join(top, keys).select(
+        *keys, F.col("n").alias("payments"), "p50_seconds", "p95_seconds", "max_seconds"
     )
 
 

@@ -97,3 +97,19 @@ def test_quantiles_within_rank_error(spark, mid_dir):
             lo = xs[max(0, int(np.floor((q - 0.01) * (len(xs) - 1))))]
             hi = xs[min(len(xs) - 1, int(np.ceil((q + 0.01) * (len(xs) - 1))))]
             assert lo <= got <= hi
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from paymart.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(3)
+    # Made-up values: one group far larger than the others, ties, a single-value group.
+    rows = [("big", float(x)) for x in rng.integers(0, 50, 4000)] + \
+           [("small", float(x)) for x in rng.normal(size=7)] + [("one", 5.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    for g in ("big", "small", "one"):
+        xs = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g].n == len(xs)
+        assert got[g].p50 == pytest.approx(np.percentile(xs, 50), abs=1e-9)
+        assert got[g].p95 == pytest.approx(np.percentile(xs, 95), abs=1e-9)
