@@ -304,3 +304,34 @@ counted AS (
 )
 SELECT account_number_from, business_date, count(*), max(n), min(transaction_dt)
 FROM counted WHERE n >= 20 GROUP BY 1, 2"""
+
+
+def sender_concentration(raw_lines: DataFrame) -> DataFrame:
+    """Per day: eligible lines, senders, the sender with most lines (ties: lowest account),
+    its share, and the Herfindahl index of sender shares (1 = one sender makes all lines).
+
+    A rising index flags a day dominated by few accounts, which is also the skew
+    a cluster job has to absorb.
+    """
+    per = L.mart_lines(raw_lines).groupBy("business_date", "account_number_from").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    day = per.groupBy("business_date").agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("senders"),
+        F.max(F.struct(F.col("n"), (-F.col("account_number_from")).alias("neg"))).alias("_top"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+    )
+    return day.select(
+        "business_date", "lines", "senders",
+        (-F.col("_top.neg")).alias("top_sender"),
+        (F.col("_top.n") / F.col("lines")).alias("top_share"),
+        (F.col("_sq").cast("double") / (F.col("lines").cast("double") * F.col("lines"))).alias("hhi"),
+    )
+
+
+SENDER_CONCENTRATION_SQL = "WITH " + L.VALID_LINES_CTES + """,
+per AS (SELECT business_date, account_number_from AS a, count(*) AS n FROM mart_lines GROUP BY 1, 2)
+SELECT business_date, sum(n), count(*), arg_max(a, (n, -a)), CAST(max(n) AS DOUBLE) / sum(n),
+       CAST(sum(n * n) AS DOUBLE) / (CAST(sum(n) AS DOUBLE) * sum(n))
+FROM per GROUP BY 1"""

@@ -207,3 +207,42 @@ f AS (SELECT CAST(transaction_dt AS DATE) AS d, transaction_type, count(*) AS n,
              count(*) FILTER (WHERE status = 'failed') AS fa, count(*) FILTER (WHERE status = 'blocked') AS bl
       FROM state WHERE is_final GROUP BY 1, 2)
 SELECT d, transaction_type, n, fa, bl, CAST(fa + bl AS DOUBLE) / n FROM f"""
+
+
+def payment_status_funnel(raw_lines: DataFrame) -> DataFrame:
+    """Per day and transaction type of a payment's first line: how many payments reached
+    each status, and how many have no final status yet (still open)."""
+    valid = L.valid_lines(raw_lines).select(
+        parsing.normalised_id(F.col("operation_id")).alias("id"),
+        parsing.normalised_status(F.col("status")).alias("status"),
+        "transaction_dt", "transaction_type",
+    )
+    statuses = ("queued", "in_progress") + FINAL_STATUSES
+    per_payment = valid.groupBy("id").agg(
+        F.min(F.struct("transaction_dt", "transaction_type")).alias("first"),
+        *[F.max((F.col("status") == s).cast("int")).alias(s) for s in statuses],
+    )
+    final = F.greatest(*[F.col(s) for s in FINAL_STATUSES])
+    return per_payment.groupBy(
+        F.col("first.transaction_dt").cast("date").alias("business_date"),
+        F.col("first.transaction_type").alias("transaction_type"),
+    ).agg(
+        F.count(F.lit(1)).alias("payments"),
+        *[F.sum(s).cast("bigint").alias(s) for s in statuses],
+        F.count(F.when(final == 0, 1)).alias("open"),
+    )
+
+
+PAYMENT_STATUS_FUNNEL_SQL = _CTES.rstrip() + """,
+p AS (SELECT lower(operation_id) AS id, min(transaction_dt) AS t0,
+             arg_min(transaction_type, (transaction_dt, transaction_type)) AS ty,
+             max(CASE WHEN lower(trim(status, ' ')) = 'queued' THEN 1 ELSE 0 END) AS q,
+             max(CASE WHEN lower(trim(status, ' ')) = 'in_progress' THEN 1 ELSE 0 END) AS ip,
+             max(CASE WHEN lower(trim(status, ' ')) = 'done' THEN 1 ELSE 0 END) AS dn,
+             max(CASE WHEN lower(trim(status, ' ')) = 'failed' THEN 1 ELSE 0 END) AS fl,
+             max(CASE WHEN lower(trim(status, ' ')) = 'blocked' THEN 1 ELSE 0 END) AS bl,
+             max(CASE WHEN lower(trim(status, ' ')) = 'chargeback' THEN 1 ELSE 0 END) AS cb
+      FROM valid_lines GROUP BY 1)
+SELECT CAST(t0 AS DATE), ty, count(*), sum(q), sum(ip), sum(dn), sum(fl), sum(bl), sum(cb),
+       count(*) FILTER (WHERE greatest(dn, fl, bl, cb) = 0)
+FROM p GROUP BY 1, 2"""

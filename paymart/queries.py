@@ -337,7 +337,7 @@ SELECT * FROM mart_prior m WHERE NOT EXISTS (
 UNION ALL SELECT * FROM fresh"""
 
 
-# Per-day validity of quotes and lines, as the loaders judge it.
+# Per-day validity of quotes and lines, as the loaders decide it.
 _DAY_STATUS_CTES = """,
 bad_times AS (
   SELECT (SELECT count(*) FROM parsed_quotes WHERE date_update_text IS NOT NULL AND date_update IS NULL) AS q,
@@ -492,3 +492,13 @@ def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of sending accounts by behaviour."""
     return models.sender_segments(*_lines_quotes(spark, tables_dir))
+
+
+def payment_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and type, payments reaching each status and those still open."""
+    return payments.payment_status_funnel(tables.batch_rows(spark, tables_dir))
+
+
+def sender_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how concentrated eligible lines are on few senders."""
+    return accounts.sender_concentration(tables.batch_rows(spark, tables_dir))

@@ -42,6 +42,8 @@ CASES = {
     "rate_day_changes": (queries.rate_day_changes, rates.RATE_DAY_CHANGES_SQL),
     "cross_rate_consistency": (queries.cross_rate_consistency, rates.CROSS_RATE_CONSISTENCY_SQL),
     "rate_quote_anomalies": (queries.rate_quote_anomalies, rates.RATE_QUOTE_ANOMALIES_SQL),
+    "payment_status_funnel": (queries.payment_status_funnel, payments.PAYMENT_STATUS_FUNNEL_SQL),
+    "sender_concentration": (queries.sender_concentration, accounts.SENDER_CONCENTRATION_SQL),
 }
 
 
