@@ -234,14 +234,20 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_rates_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load DEFAULT_DAY's quotes into an empty staging store; the staged rows of that day."""
     store = _store(spark, "load-rates")
-    staging.load_rates_day(spark, tables.rate_quotes(spark, tables_dir), store, DEFAULT_DAY)
+    try:
+        staging.load_rates_day(spark, tables.rate_quotes(spark, tables_dir), store, DEFAULT_DAY)
+    except staging.LoadError:
+        pass  # the day is refused and staging stays as it was (empty here)
     return S.read_currencies(spark, store).where(F.col("business_date") == F.lit(DEFAULT_DAY)).drop("business_date")
 
 
 def load_transactions_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load DEFAULT_DAY's lines into an empty staging store; the staged rows of that day."""
     store = _store(spark, "load-transactions")
-    staging.load_transactions_day(spark, tables.batch_rows(spark, tables_dir), store, DEFAULT_DAY)
+    try:
+        staging.load_transactions_day(spark, tables.batch_rows(spark, tables_dir), store, DEFAULT_DAY)
+    except staging.LoadError:
+        pass  # the day is refused and staging stays as it was (empty here)
     return S.read_transactions(spark, store).where(F.col("business_date") == F.lit(DEFAULT_DAY))
 
 
@@ -364,18 +370,26 @@ good_days AS (
   WHERE l.n = coalesce(v.n, 0) AND coalesce(q.ok, true) AND b.q = 0 AND b.t = 0
 )"""
 
-LOAD_RATES_DAY_SQL = "WITH " + rates.DAY_RATES_CTES + f"""
+_QUOTES_OK = f"(SELECT q = 0 FROM bad_times) AND coalesce((SELECT ok FROM quote_days WHERE d = {_D}), true)"
+_LINES_OK = (f"(SELECT t = 0 FROM bad_times) AND (SELECT coalesce(max(n), 0) FROM line_days WHERE d = {_D}) = "
+             f"(SELECT coalesce(max(n), 0) FROM valid_days WHERE d = {_D})")
+
+LOAD_RATES_DAY_SQL = _ALL_CTES + _DAY_STATUS_CTES + f"""
 SELECT date_update, currency_code, currency_code_with, currency_with_div FROM parsed_quotes
-WHERE CAST(date_update AS DATE) = {_D}"""
+WHERE CAST(date_update AS DATE) = {_D} AND {_QUOTES_OK}"""
 
-LOAD_TRANSACTIONS_DAY_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
+LOAD_TRANSACTIONS_DAY_SQL = _ALL_CTES + _DAY_STATUS_CTES + f"""
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
-       amount, transaction_dt, business_date FROM valid_lines WHERE business_date = {_D}"""
+       amount, transaction_dt, business_date FROM valid_lines WHERE business_date = {_D} AND {_LINES_OK}"""
 
-LOAD_STAGING_DAY_SQL = _ALL_CTES + f"""
-SELECT 'currencies', {_D}, count(*), 'replaced' FROM parsed_quotes WHERE CAST(date_update AS DATE) = {_D}
+LOAD_STAGING_DAY_SQL = _ALL_CTES + _DAY_STATUS_CTES + f"""
+SELECT 'currencies', {_D}, count(*), CASE WHEN count(*) > 0 THEN 'replaced' ELSE 'unchanged' END
+FROM parsed_quotes WHERE CAST(date_update AS DATE) = {_D}
+HAVING {_QUOTES_OK} AND {_LINES_OK}
 UNION ALL
-SELECT 'transactions', {_D}, count(*), 'replaced' FROM valid_lines WHERE business_date = {_D}"""
+SELECT 'transactions', {_D}, count(*), CASE WHEN count(*) > 0 THEN 'replaced' ELSE 'unchanged' END
+FROM valid_lines WHERE business_date = {_D}
+HAVING {_QUOTES_OK} AND {_LINES_OK}"""
 
 DELETE_STAGED_DAY_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
@@ -457,14 +471,18 @@ def replace_day_external(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     url = f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
     lines = tables.batch_rows(spark, tables_dir)
+    jdbc.create_table(spark, url, "staged_transactions", staging.staged_lines(lines, [DEFAULT_DAY]))
     for _ in range(2):
-        staging.replace_day_external(spark, lines, url, "staged_transactions", DEFAULT_DAY)
+        try:
+            staging.replace_day_external(spark, lines, url, "staged_transactions", DEFAULT_DAY)
+        except staging.LoadError:
+            pass  # refused before any delete: the external day stays as it was
     return jdbc.read_day(spark, url, "staged_transactions", DEFAULT_DAY)
 
 
-LOAD_DAY_COLUMNS_SQL = "WITH " + lines_mod.VALID_LINES_CTES + f"""
+LOAD_DAY_COLUMNS_SQL = _ALL_CTES + _DAY_STATUS_CTES + f"""
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
-       amount, transaction_dt FROM valid_lines WHERE business_date = {_D}"""
+       amount, transaction_dt FROM valid_lines WHERE business_date = {_D} AND {_LINES_OK}"""
 
 WRITE_STAGING_LAYOUT_SQL = "WITH " + lines_mod.VALID_LINES_CTES + """
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
