@@ -177,11 +177,9 @@ def settlement_latency(raw_lines: DataFrame) -> DataFrame:
     lat = final.select(F.col("first_dt").cast("date").alias("business_date"), "transaction_type",
                        latency.alias("latency"))
     keys = ["business_date", "transaction_type"]
-    pct = exact_percentiles(lat, keys, "latency", {"p50_seconds": 0.5, "p95_seconds": 0.95})
-    top = lat.groupBy(*keys).agg(F.max("latency").alias("max_seconds"))
-    return pct.join(top, keys).select(
-        *keys, F.col("n").alias("payments"), "p50_seconds", "p95_seconds", "max_seconds"
-    )
+    # The maximum is the percentile at 1.0, read from the same sorted values.
+    pct = exact_percentiles(lat, keys, "latency", {"p50_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1.0})
+    return pct.select(*keys, F.col("n").alias("payments"), "p50_seconds", "p95_seconds", "max_seconds")
 
 
 SETTLEMENT_LATENCY_SQL = _CTES.rstrip() + _STATE_CTE + """,
