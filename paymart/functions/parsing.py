@@ -147,3 +147,21 @@ def normalised_status(c: Column) -> Column:
 def normalised_id(c: Column) -> Column:
     """Payment ids compare case-insensitively; shown in lower case."""
     return F.lower(c)
+
+
+def conform_schema(df, schema):
+    """Pick the schema's columns by name and cast each to its declared type.
+
+    Casts follow the session's ANSI setting (on by default in Spark 4): a
+    value that does not fit its type raises instead of turning into null.
+    A column missing from df is an error.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_business_date(df, ts_col: str = "transaction_dt", pattern: str = TIMESTAMP_PATTERN):
+    """df with ts_col parsed from text to timestamp_ntz (null when not a real time) and
+    business_date, its calendar day.  Date-only text parses as midnight where the
+    pattern allows it."""
+    ts = parse_timestamp(F.col(ts_col), pattern)
+    return df.withColumn(ts_col, ts).withColumn("business_date", ts.cast("date"))

@@ -238,3 +238,10 @@ flags AS (
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
        amount, transaction_dt, batch_file, reasons
 FROM flags WHERE len(reasons) > 0"""
+
+
+def check_constraints(raw_lines: DataFrame) -> DataFrame:
+    """(column_name, rule, violations) over all batch lines: the declared constraints a
+    load would enforce, counted instead of enforced; an empty result means clean input."""
+    report = constraint_violation_report(raw_lines)
+    return report.groupBy("column_name", "rule").agg(F.sum("violations").alias("violations"))

@@ -115,3 +115,15 @@ valid_lines AS (
 mart_lines AS (
   SELECT * FROM valid_lines WHERE account_number_from >= 0 AND account_number_to >= 0
 )"""
+
+
+def filter_business_day(df: DataFrame, day: dt.date, ts_col: str = "transaction_dt") -> DataFrame:
+    """Rows of one calendar day of a timestamp column (business_date when present)."""
+    if "business_date" in df.columns:
+        return df.where(F.col("business_date") == F.lit(day))
+    return df.where(F.col(ts_col).cast("date") == F.lit(day))
+
+
+def filter_valid_accounts(tx: DataFrame) -> DataFrame:
+    """Typed lines whose sending and receiving accounts are both at least 0."""
+    return eligible(tx)

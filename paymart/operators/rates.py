@@ -329,3 +329,9 @@ UNION ALL
 SELECT 'off_midnight', strftime(date_update, '%Y-%m-%d %H:%M:%S'), CAST(currency_code AS VARCHAR),
        CAST(currency_code_with AS VARCHAR), count(*), min(currency_with_div), max(currency_with_div)
 FROM pv WHERE ok AND date_update <> CAST(CAST(date_update AS DATE) AS TIMESTAMP) GROUP BY 2, 3, 4"""
+
+
+def select_target_rates(quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
+    """Typed quotes into the reporting currency only.  Apply before joining lines to
+    rates: filtering after a left join would drop lines that have no rate."""
+    return quotes.where(F.col("currency_code_with") == target)
