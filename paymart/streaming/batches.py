@@ -144,13 +144,20 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
     """Hourly lines and turnover per currency; a line counts only if its file landed at
     most lateness_hours after its hour ended, later ones are counted as dropped.
 
-    Each micro-batch appends its partial sums; an hour is emitted (to the
-    'closed_hours' table) by the first batch whose landing time passes its
-    cutoff.  Sums are exact, so totals do not depend on how files are grouped.
+    The cutoff is on landing time, not on the largest transaction time seen,
+    so a Spark event-time watermark (which would also drop late rows without
+    counting them) does not express it.  Instead each micro-batch appends its
+    partial sums per hour (partitioned by the hour's day) and its largest
+    landing time to a small clock table.  Hours whose cutoff lies between the
+    previous clock and this batch's clock are closed: their totals are summed
+    from the partials of those few days only and written to 'closed_hours'.
+    Sums are exact, so totals do not depend on how files are grouped.
     """
     rates = R.day_rates(raw_quotes, target)
     landing = _landing(listing)
-    partials_path, closed_path = out.table("hourly_partials"), out.table("closed_hours")
+    partials_path, closed_path, clock_path = (
+        out.table("hourly_partials"), out.table("closed_hours"), out.table("hourly_clock"))
+    close_after = dt.timedelta(hours=lateness_hours + 1)
     cutoff = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -164,18 +171,26 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
             F.count(F.when(~counted, 1)).alias("dropped_lines"),
             F.coalesce(F.sum(F.when(counted, F.col("converted_amount"))), F.lit(0).cast("decimal(38,5)")).alias("amount"),
             F.max("landed").alias("landed"),
-        )
-        _write_batch(partial, partials_path, batch_id)
+        ).withColumn("hour_day", F.col("hour_start").cast("date"))
+        _write_batch(partial, partials_path, batch_id, ("hour_day",))
+        batch_now = spark.read.parquet(partials_path).where(F.col(BATCH_COLUMN) == batch_id).agg(
+            F.max("landed")).first()[0]
         df.unpersist()
-        totals = read_batches(spark, partials_path)
-        now = totals.agg(F.max("landed")).first()[0]
-        if now is None:
+        before = None
+        if S.has_data(spark, clock_path):
+            before = spark.read.parquet(clock_path).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("now")).first()[0]
+        now = max([t for t in (before, batch_now) if t is not None], default=None)
+        _write_batch(spark.createDataFrame([(now,)], "now timestamp_ntz"), clock_path, batch_id)
+        if now is None or (before is not None and now <= before):
             return
-        closing = hourly_totals(totals).where(F.col("hour_start") + cutoff <= F.lit(now))
-        if S.has_data(spark, closed_path):
-            done = spark.read.parquet(closed_path).where(F.col(BATCH_COLUMN) != batch_id)
-            closing = closing.join(done.select("hour_start", "currency_code"), ["hour_start", "currency_code"],
-                                   "left_anti")
+        hi = now - close_after
+        lo = before - close_after if before is not None else None
+        days = F.col("hour_day") <= F.lit(hi.date())
+        window = F.col("hour_start") <= F.lit(hi)
+        if lo is not None:
+            days = days & (F.col("hour_day") >= F.lit(lo.date()))
+            window = window & (F.col("hour_start") > F.lit(lo))
+        closing = hourly_totals(read_batches(spark, partials_path).where(days).where(window))
         _write_batch(closing, closed_path, batch_id)
 
     return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
@@ -183,7 +198,7 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
 
 
 def hourly_totals(partials: DataFrame) -> DataFrame:
-    """Final hourly rows from the micro-batch partial sums."""
+    """Hourly rows from the micro-batch partial sums (all of them: the final result)."""
     return partials.groupBy("hour_start", "currency_code").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("dropped_lines").cast("bigint").alias("dropped_lines"),
