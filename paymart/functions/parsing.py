@@ -165,3 +165,16 @@ def with_business_date(df, ts_col: str = "transaction_dt", pattern: str = TIMEST
     pattern allows it."""
     ts = parse_timestamp(F.col(ts_col), pattern)
     return df.withColumn(ts_col, ts).withColumn("business_date", ts.cast("date"))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime (or date, at midnight).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a plain datetime literal is a zoned timestamp).
+    """
+    import datetime as _dt
+
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

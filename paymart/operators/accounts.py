@@ -252,7 +252,7 @@ FROM grid LEFT JOIN counted ON grid.cw = counted.cw AND grid.k = counted.k"""
 
 def epoch_micros(ts) -> F.Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, free of any session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", parsing.ntz_literal(dt.datetime(1970, 1, 1)), ts)
 
 
 def sender_burst_alerts(raw_lines: DataFrame, window_minutes: int = 10, threshold: int = 20,

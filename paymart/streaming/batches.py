@@ -186,10 +186,10 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
         hi = now - close_after
         lo = before - close_after if before is not None else None
         days = F.col("hour_day") <= F.lit(hi.date())
-        window = F.col("hour_start") <= F.lit(hi)
+        window = F.col("hour_start") <= parsing.ntz_literal(hi)
         if lo is not None:
             days = days & (F.col("hour_day") >= F.lit(lo.date()))
-            window = window & (F.col("hour_start") > F.lit(lo))
+            window = window & (F.col("hour_start") > parsing.ntz_literal(lo))
         closing = hourly_totals(read_batches(spark, partials_path).where(days).where(window))
         _write_batch(closing, closed_path, batch_id)
 
@@ -251,7 +251,7 @@ def status_events(spark: SparkSession, store_uri: str, listing: DataFrame, out:
             parsing.normalised_status(F.col("status")).alias("status"),
         ).agg(
             F.min("transaction_dt").alias("event_dt"),
-            F.min(F.struct(F.coalesce("landed", F.lit(dt.datetime(9999, 1, 1))).alias("landed"),
+            F.min(F.struct(F.coalesce("landed", parsing.ntz_literal(dt.datetime(9999, 1, 1))).alias("landed"),
                            F.col("batch_file"))).alias("first"),
             F.count(F.lit(1)).alias("deliveries"),
         )
