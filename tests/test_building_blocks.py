@@ -60,3 +60,21 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([("2",)], "operation_id string")
     got = sorted(tuple(r) for r in csv_store.union_batches([a, b]).collect())
     assert got == [("1", "x"), ("2", None)]
+
+
+def test_burst_windows_across_hour_buckets(spark):
+    from paymart.operators import accounts
+
+    # Made-up lines: sender 7 makes 30 lines 20 s apart from 10:52:00 (crossing 11:00),
+    # with one exact repeat; sender 8 makes 5 lines.  Brute force counts each window.
+    base = dt.datetime(2022, 10, 1, 10, 52, 0)
+    times = [base + dt.timedelta(seconds=20 * i) for i in range(30)] + [base + dt.timedelta(seconds=20 * 29)]
+    rows = [(f"00000000-0000-0000-0000-{i:012d}", "7", "9", "420", "aa", "done", "t", "1.00",
+             t.isoformat(sep=" "), "transactions_batch_1.csv") for i, t in enumerate(times)]
+    rows += [(f"00000000-0000-0000-0000-1{i:011d}", "8", "9", "420", "aa", "done", "t", "1.00",
+              (base + dt.timedelta(minutes=i)).isoformat(sep=" "), "transactions_batch_1.csv") for i in range(5)]
+    raw = golden.raw_frames(spark, rows, [])[0]
+    got = [tuple(r) for r in accounts.sender_burst_alerts(raw, bucket_minutes=15).collect()]
+    counts = [sum(1 for u in times if t - dt.timedelta(minutes=10) <= u <= t) for t in times]
+    bursts = [(c, t) for c, t in zip(counts, times) if c >= 20]
+    assert got == [(7, dt.date(2022, 10, 1), len(bursts), max(c for c, _ in bursts), min(t for _, t in bursts))]
