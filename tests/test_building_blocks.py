@@ -78,3 +78,33 @@ def test_burst_windows_across_hour_buckets(spark):
     counts = [sum(1 for u in times if t - dt.timedelta(minutes=10) <= u <= t) for t in times]
     bursts = [(c, t) for c, t in zip(counts, times) if c >= 20]
     assert got == [(7, dt.date(2022, 10, 1), len(bursts), max(c for c, _ in bursts), min(t for _, t in bursts))]
+
+
+def _line(i, a, b, amount, t, cur="420", ident=None, status="done"):
+    return (ident or f"00000000-0000-0000-0000-{i:012d}", str(a), str(b), cur, "aa", status, "t", amount,
+            t, "transactions_batch_1.csv")
+
+
+def test_round_trips_pair_both_directions(spark):
+    from paymart.operators import accounts
+
+    # Made-up flows: 1 <-> 2 on one day, 3 -> 4 only, 5 -> 5 to itself, 6 <-> 7 on different days.
+    rows = [_line(1, 1, 2, "10.00", "2022-10-01 01:00:00"), _line(2, 1, 2, "5.00", "2022-10-01 02:00:00"),
+            _line(3, 2, 1, "7.50", "2022-10-01 03:00:00"), _line(4, 3, 4, "1.00", "2022-10-01 04:00:00"),
+            _line(5, 5, 5, "1.00", "2022-10-01 05:00:00"), _line(6, 6, 7, "1.00", "2022-10-01 06:00:00"),
+            _line(7, 7, 6, "1.00", "2022-10-02 06:00:00")]
+    raw_lines, raw_quotes = golden.raw_frames(spark, rows, [])
+    got = [tuple(r) for r in accounts.round_trip_transfers(raw_lines, raw_quotes).collect()]
+    assert got == [(dt.date(2022, 10, 1), 1, 2, 2, 1, Decimal("15.00"), Decimal("7.50"))]
+
+
+def test_field_conflicts_compare_parsed_values(spark):
+    from paymart.operators import payments
+
+    ident = "0000000A-0000-0000-0000-000000000001"
+    rows = [_line(1, 1, 2, "150", "2022-10-01 01:00:00", ident=ident, status="queued"),
+            _line(2, 1, 2, "150.00", "2022-10-01 01:01:00", ident=ident.lower()),
+            _line(3, 1, 3, "9.00", "2022-10-01 01:00:00", ident="00000000-0000-0000-0000-000000000002"),
+            _line(4, 1, 2, "9.00", "2022-10-01 01:05:00", cur="430", ident="00000000-0000-0000-0000-000000000002")]
+    got = [tuple(r) for r in payments.operation_field_conflicts(golden.raw_frames(spark, rows, [])[0]).collect()]
+    assert got == [("00000000-0000-0000-0000-000000000002", ["account_number_to", "currency_code"], 2)]
