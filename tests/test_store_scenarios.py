@@ -5,6 +5,8 @@ import datetime as dt
 import os
 
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +188,15 @@ def test_csv_binds_by_header_name(spark):
     assert back["2"].transaction_dt == "2022-10-01 00:00:00.000001" and back["3"].status == "done "
     assert back["3"].country is None and back["2"].country == "b,b"
 
+
+
+def test_backfill_rerun_changes_nothing(spark):
+    lines, quotes = golden.raw_frames(spark)
+    store = _store(spark)
+    first = None
+    for _ in range(2):
+        mart_plans.backfill_range(spark, lines, quotes, store, D1, D2, run_id="rerun-check")
+        now = [_rows(read(spark, store)) for read in (S.read_transactions, S.read_currencies, S.read_mart)]
+        assert first is None or now == first
+        first = now
+    assert first[2] == golden.expected_rows() + [(D2, 410, Decimal("50.00"), 1, Decimal("50.00"), 1)]
