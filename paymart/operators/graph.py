@@ -26,38 +26,34 @@ def _edges(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component): the smallest node id of each connected component, directions ignored.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a node of the same component,
-    so the loop ends when no label changes, after O(log diameter) to
-    O(diameter) rounds.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node id of each connected component of edges (src, dst), directions ignored.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to the smallest node it knows, then its smaller ones.  Links turn
+    into stars around the smallest node in about log(nodes) rounds.  Minima are
+    aggregated before the shuffle and a hub's links meet its minimum in a join
+    that Spark can split, so no task needs all nodes of a component.
     """
     spark = edges.sparkSession
     scratch.checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for rnd in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        spread = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left")
-            .select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old")
-        ).count()
-        labels = jumped
-        log.info("components round %d: %d labels changed", rnd, changed)
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL").distinct()
+    pairs = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
+    links = pairs.where("node != to").distinct().checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        low = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
+        large = both.join(low, "node").where("to > node").select(F.col("to").alias("node"), F.col("low").alias("to")).distinct()
+        low = large.groupBy("node").agg(F.min("to").alias("low"))
+        small = large.join(low, "node").where("to != low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        links = small.unionByName(low.select("node", F.col("low").alias("to"))).distinct().checkpoint()
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        log.info("components: %d links", seen[0])
+        if seen == state:
+            break
+        state = seen
+    return nodes.join(links, "node", "left").select("node", F.coalesce("to", "node").alias("component"))
 
 
 def account_components(raw_lines: DataFrame) -> DataFrame:
