@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import exact_dedup, fingerprints, jaccard_join, mixing, packing, secrets, sharding, toxicity
+from paymart.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, repeats, secrets, sharding, toxicity
 from paymart.llm.common import documents, stored
 
 
@@ -87,3 +87,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         F.coalesce(fingerprints.likeness(F.col("fingerprint"), F.col("_fingerprint")), F.lit(0.0)).alias("near_next"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of all but the held-out fifth."""
+    docs = documents(spark, tables_dir)
+    model = language_model.fit(docs.where(~_fifth(1)))
+    return language_model.scores(docs, model).select(
+        "doc_id", _fifth(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur again."""
+    return repeats.without_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
