@@ -1,7 +1,7 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
 A bounded sample of labelled documents is turned into TF-IDF vectors over the
-words and word beginnings that go with either label.  The examples lie in an
+words and word beginnings that go with the toxic label.  The examples lie in an
 inverted index whose postings are cut into blocks; for each term a block keeps
 the largest weight in it.  For a text, these maxima bound the cosine that any
 example of a block can reach, so blocks are read in order of their bound until
@@ -155,7 +155,9 @@ def fit(sample: DataFrame, terms: int = 4096, least: int = 4, k: int = 15) -> Ne
     """Builds the index from rows (doc_id, toxic, text).
 
     Its vocabulary is the `terms` features that occur in at least `least`
-    examples and depend most on the label, by a chi-squared test with p < 0.001.
+    examples, mostly ones with label 1, and depend most on the label by a
+    chi-squared test with p < 1e-7.  Common words, which longer texts merely have
+    more of, don't crowd the vectors that way.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +177,14 @@ def fit(sample: DataFrame, terms: int = 4096, least: int = 4, k: int = 15) -> Ne
     seen = each.groupBy("feature").agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("hits")).where(F.col("df") >= least)
     share = positive / n if n else 0.0
     strength = (F.col("hits") - F.col("df") * share) ** 2 / (F.col("df") * max(share * (1 - share), 1e-9)) / (1 - F.col("df") / (n + 1))
-    top = seen.withColumn("strength", strength).where("strength > 10.83").orderBy(F.desc("strength"), "feature").limit(terms).collect()
+    top = seen.withColumn("strength", strength).where((F.col("strength") > 28.4) & (2 * F.col("hits") > F.col("df"))).orderBy(F.desc("strength"), "feature").limit(terms).collect()
     number = {r.feature: i for i, r in enumerate(top)}
     idf = np.array([np.log((1 + n) / (1 + r.df)) + 1 for r in top])
     vectors: dict[int, Counter] = {}
     kept = each.join(F.broadcast(each.sparkSession.createDataFrame([(f,) for f in number], "feature bigint")), "feature")
-    for r in kept.collect():  # at most `examples` times the few vocabulary terms in each
-        vectors.setdefault(r.doc_id, Counter())[number[r.feature]] += r["count"]
+    found = kept.select("doc_id", "feature", "count").toArrow()  # at most `examples` times the few vocabulary terms in each
+    for doc_id, feature, count in zip(*(found.column(k).to_numpy().tolist() for k in range(3))):
+        vectors.setdefault(doc_id, Counter())[number[feature]] += count
     labels = rows.select("doc_id", "toxic").collect()
     return Neighbours(list(number), idf, [(r.doc_id, r.toxic, vectors.get(r.doc_id, Counter())) for r in sorted(labels)], k)
 
