@@ -37,9 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     scratch.checkpoint_root(spark)
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL").distinct()
-    pairs = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
-    links = pairs.where("node != to").distinct().checkpoint()
+    # An edge with one end missing is a node by itself.
+    pairs = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to")).distinct().checkpoint()
+    nodes = pairs.select(F.explode(F.array("node", "to")).alias("node")).where("node IS NOT NULL").distinct()
+    links = pairs.where("node != to")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
