@@ -136,25 +136,37 @@ class SignatureTree:
         return out
 
 
-def _gram_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, keys) of each document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_hash", pa.binary()), ("keys", pa.list_(pa.int64()))])
+def _read_sets(docs: DataFrame, width: int, make, schema: str) -> DataFrame:
+    """Applies make(ids, sets) -> columns to the shingle sets of all documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, starts = WordHashes(), class_starts(percent)
+        hashes, names = WordHashes(), [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(t, width, hashes) for t in part.column(1).cast(pa.binary()).to_pylist()]
-                keys = [part_keys(s, percent, starts) for s in sets]
-                ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
-                ], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in make(part.column(0), sets)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, n_shingles bigint, set_hash binary, keys array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
+
+
+def _named_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, grams) of each document; equal sets have equal grams, a hash."""
+    hashed = lambda sets: np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
+    sizes = lambda sets: np.array([len(s) for s in sets], np.int64)
+    return _read_sets(docs, width, lambda ids, sets: (ids, sizes(sets), hashed(sets)), "doc_id bigint, n_shingles bigint, grams bigint")
+
+
+def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(grams, key): all part keys of each document's set."""
+
+    def make(ids: pa.Array, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys = [part_keys(s, percent, starts) for s in sets]
+        names = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64)
+        return np.repeat(names, [len(k) for k in keys]).view(np.int64), np.concatenate(keys).view(np.int64)
+
+    starts = class_starts(percent)
+    return _read_sets(docs, width, make, "grams bigint, key bigint")
 
 
 def _block_links(width: int, percent: int):
@@ -180,17 +192,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_gram
     are told apart by their text only and so share a component.  An empty table
     gives an empty result.
     """
-    sets = stored(_gram_sets(docs, width, percent), "gram-sets")
-    equal = stored(
-        sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles")
-        .agg(F.min("doc_id").alias("lead"), F.first("keys").alias("keys")), "distinct-sets",
-    )
-    keys = equal.select("lead", F.explode("keys").alias("key"))
-    # Streams through each key's rows in order of id; keys are many and a large group's are spread over all tasks.
-    first = F.first("lead").over(Window.partitionBy("key").orderBy("lead").rowsBetween(Window.unboundedPreceding, 0))
-    meeting = keys.select("lead", first.alias("other")).where("lead != other").distinct()
-    blocks = connected_components(meeting.select(F.col("lead").alias("src"), F.col("other").alias("dst")))
-    members = equal.select("lead", "n_shingles").join(blocks, F.col("lead") == F.col("node")).select("lead", "n_shingles", "component")
+    sets = stored(_named_sets(docs, width), "gram-sets")
+    # Streams through each key's rows in order; a large group has many keys, spread over all tasks.
+    first = F.first("grams").over(Window.partitionBy("key").orderBy("grams").rowsBetween(Window.unboundedPreceding, 0))
+    meeting = _keys(docs, width, percent).select(F.col("grams").alias("src"), first.alias("dst")).where("src != dst")
+    blocks = connected_components(meeting)
+    leads = sets.where("n_shingles > 0").groupBy("grams", "n_shingles").agg(F.min("doc_id").alias("lead"))
+    members = stored(leads.join(blocks, F.col("grams") == F.col("node")).select("lead", "n_shingles", "component"), "blocks")
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / tile_grams).cast("int").alias("tiles"))
     dealt = members.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("lead"), F.col("tiles")).cast("int"))
     pairs = F.when(F.col("tiles") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(
@@ -206,10 +214,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_gram
         _block_links(width, percent), "src bigint, dst bigint"
     )
     joined = connected_components(links.where("src != dst"))
-    parts = equal.select("set_hash", "lead").join(joined, F.col("lead") == F.col("node"), "left").select(
-        "set_hash", F.coalesce("component", "lead").alias("component_id")
+    parts = leads.join(joined, F.col("lead") == F.col("node"), "left").select(
+        "grams", F.coalesce("component", "lead").alias("component_id")
     )
-    return sets.select("doc_id", "n_shingles", "set_hash").join(parts, "set_hash", "left").select(
+    return sets.join(parts, "grams", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
