@@ -74,7 +74,7 @@ def running_totals(
 class WordHashes(dict):
     """word (bytes) -> 64-bit hash, kept while a task runs and emptied when it holds `limit` words."""
 
-    limit = 500_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:

@@ -3,9 +3,9 @@
 Where the work goes: two sets of similarity t or more differ in at most a known
 number d of elements.  Dealing every set's elements into more than d parts by
 hash leaves at least one part equal in both, so documents without an equal part
-can't be similar.  Documents linked through equal parts form blocks, a lossless
-split of the join over the cluster; blocks are small because whole parts must
-agree, not single n-grams.
+can't be similar.  The documents that have a part in common meet in a block, named after the
+first of them: a lossless split of the join over the cluster.  Blocks are small
+because whole parts must agree, not single n-grams.
 
 Each block is joined with a signature tree.  Its leaves hold documents of
 neighbouring sizes; every node has the OR of its documents' bitmaps and their
@@ -82,7 +82,7 @@ class SignatureTree:
         self.sets = [sets[i] for i in self.order]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
         self.group = np.arange(len(sets))
-        words = max(1, 2 ** int(np.ceil(np.log2(4 * self.sizes[-1] / 64))))
+        words = max(1, 2 ** int(np.ceil(np.log2(4 * self.sizes.mean() / 64))))
         bits = np.zeros((len(sets), words), np.uint64)
         for row, grams in zip(bits, self.sets):
             spot = mixed(grams, 99) % np.uint64(64 * words)
@@ -196,9 +196,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_gram
     # Streams through each key's rows in order; a large group has many keys, spread over all tasks.
     first = F.first("grams").over(Window.partitionBy("key").orderBy("grams").rowsBetween(Window.unboundedPreceding, 0))
     meeting = _keys(docs, width, percent).select(F.col("grams").alias("src"), first.alias("dst")).where("src != dst")
-    blocks = connected_components(meeting)
+    meeting = stored(meeting.distinct(), "meeting-sets")
+    blocks = meeting.unionByName(meeting.select(F.col("dst").alias("src"), "dst").distinct())
     leads = sets.where("n_shingles > 0").groupBy("grams", "n_shingles").agg(F.min("doc_id").alias("lead"))
-    members = stored(leads.join(blocks, F.col("grams") == F.col("node")).select("lead", "n_shingles", "component"), "blocks")
+    members = stored(
+        leads.join(blocks, F.col("grams") == F.col("src")).select("lead", "n_shingles", F.col("dst").alias("component")), "blocks"
+    )
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / tile_grams).cast("int").alias("tiles"))
     dealt = members.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("lead"), F.col("tiles")).cast("int"))
     pairs = F.when(F.col("tiles") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(

@@ -39,7 +39,7 @@ def features(word: bytes) -> tuple[int, ...]:
 class _WordFeatures(dict):
     """word -> its features among `known`, or all; remembers up to `limit` words."""
 
-    limit = 400_000
+    limit = 200_000
 
     def __init__(self, known: dict[int, int] | None = None):
         self.known = known
