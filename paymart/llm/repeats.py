@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.common import mixed, stored
+from paymart.llm.common import mixed, slices, stored
 
 _ANCHOR = 100
 _NONE = 255  # never a byte of UTF-8 text
@@ -184,7 +184,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     by_row = ranges.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text, ranges in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 change = np.zeros(len(text) + 1, np.int64)

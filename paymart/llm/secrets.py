@@ -18,6 +18,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paymart.llm.common import slices
+
 #: In the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "der_key", "openssh_key", "signed_token")
 
@@ -137,7 +139,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = [[dict(zip(("start", "end", "kind"), s)) for s in find(t or "")] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, span)], names=["doc_id", "spans"])
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.common import spread, stored
+from paymart.llm.common import slices, spread, stored
 
 _EDGES = " \t.,;:!?\"'()[]{}*#%&$-_"
 _BLOCK = 64
@@ -162,7 +162,7 @@ def fit(sample: DataFrame, terms: int = 4096, least: int = 4, k: int = 15) -> Ne
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordFeatures()
-        for batch in batches:
+        for batch in slices(batches):
             counts = [words.count(t) for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.int64())),
@@ -201,7 +201,7 @@ def scores(docs: DataFrame, model: Neighbours) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         words = _WordFeatures(index.known)
-        for batch in batches:
+        for batch in slices(batches):
             found = [index.score(words.count(t)) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64())),
@@ -217,7 +217,7 @@ def drop_toxic(docs: DataFrame, model: Neighbours, threshold: float = 0.5) -> Da
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         words = _WordFeatures(index.known)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array([index.score(words.count(t))[0] < threshold for t in texts], pa.bool_()))
 
