@@ -103,18 +103,21 @@ class Restaurants:
     def guess(self) -> float:
         return 1.0 / (self.words + 1)
 
-    def unseen(self) -> float:
-        """The parent's probability of a word without customers."""
-        return (self.strength + self.root_discount * self.root_tables) * self.guess() / (self.strength + self.tables.sum())
+    def new_word(self) -> float:
+        """What the parent gives every word beside its own customers, who number self.tables.sum() in all."""
+        return (self.strength + self.root_discount * self.root_tables) * self.guess()
+
+    def parent(self, own):
+        """The parent's probability of a word, from its customers less the root's discounts."""
+        return (own + self.new_word()) / (self.strength + float(self.tables.sum()))
 
     def sweep(self, word: np.ndarray, context: np.ndarray, customers: np.ndarray, parent: np.ndarray, rng) -> tuple:
-        """Seats every word again: tables by cell, the root's tables by word, and the parent's probabilities."""
+        """Seats every word again: tables by cell, the root's tables by word, and the words' own part in the parent."""
         openness = (self.strength + self.discount * self.tables[context]) * parent[word]
         tables = seat(customers, openness, self.discount, rng)
         sent = np.bincount(word, tables, len(parent)).astype(np.int64)
-        more = self.strength + self.root_discount * self.root_tables
-        root = seat(sent, np.full(len(sent), more * self.guess()), self.root_discount, rng)
-        return tables, root, (sent - self.root_discount * root + more * self.guess()) / (self.strength + self.tables.sum())
+        root = seat(sent, np.full(len(sent), self.new_word()), self.root_discount, rng)
+        return tables, root, sent - self.root_discount * root
 
 
 def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,21 +142,22 @@ def _sampled(words: DataFrame, shared: Restaurants, sweeps: int, seed: int, keep
             parent = np.bincount(word, np.minimum(customers, 1), batch.num_rows) / max(1.0, shared.tables.sum())
             excess, mean = np.zeros(len(word)), np.zeros(batch.num_rows)
             for k in range(sweeps + 1):
-                tables, root, parent = shared.sweep(word, context, customers, parent, rng)
+                tables, root, own = shared.sweep(word, context, customers, parent, rng)
+                parent = shared.parent(own)
                 if k:  # the first sweep only leaves the starting state
                     excess += (customers - shared.discount * tables) / sweeps
-                    mean += parent / sweeps
+                    mean += own / sweeps
             if keep:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), batch.column(1), pa.array(mean), batch.column(2),
                     pa.ListArray.from_arrays(pa.array(batch.column(2).offsets.to_numpy() - batch.column(2).offsets[0].as_py(), pa.int32()), pa.array(excess)),
-                ], names=["word", "c", "parent", "contexts", "excess"])
+                ], names=["word", "c", "own", "contexts", "excess"])
             else:
                 sums = np.append(np.bincount(context, tables, _CONTEXTS), root.sum())
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CONTEXTS + 1)), pa.array(sums)], names=["context", "tables"])
 
     if keep:
-        return words.mapInArrow(run, "word bigint, c bigint, parent double, contexts array<bigint>, excess array<double>")
+        return words.mapInArrow(run, "word bigint, c bigint, own double, contexts array<bigint>, excess array<double>")
     return words.mapInArrow(run, "context bigint, tables double").groupBy("context").agg(F.sum("tables").alias("tables"))
 
 
@@ -162,7 +166,7 @@ class Model:
     leading: np.ndarray  # words that are contexts, sorted
     shared: Restaurants
     tokens: int
-    words: DataFrame  # word, c, parent, contexts, excess
+    words: DataFrame  # word, c, own, contexts, excess
 
 
 def fit(texts: DataFrame, rounds: int = 4, sweeps: int = 3, seed: int = 0) -> Model:
@@ -196,7 +200,15 @@ def fit(texts: DataFrame, rounds: int = 4, sweeps: int = 3, seed: int = 0) -> Mo
         seats = {r.context: r.tables for r in _sampled(words, shared, 1, seed + k, False).collect()}
         shared.tables = np.array([seats.get(u, 0.0) for u in range(_CONTEXTS)])
         shared.root_tables = seats.get(_CONTEXTS, 0.0)
-    return Model(leading, shared, tokens, stored(_sampled(words, shared, sweeps, seed + rounds, True), "model"))
+    model = stored(_sampled(words, shared, sweeps, seed + rounds, True), "model")
+    # Table counts of the averaged samples, with which all probabilities after a context add up to 1.
+    for r in model.select(F.explode(F.arrays_zip("contexts", "excess")).alias("x")).groupBy(F.col("x.contexts").alias("u")).agg(
+        F.sum("x.excess").alias("excess")
+    ).collect():
+        shared.tables[r.u] = (customers[r.u] - r.excess) / shared.discount
+    own = model.agg(F.coalesce(F.sum("own"), F.lit(0.0))).first()[0]
+    shared.root_tables = (float(shared.tables.sum()) - own) / shared.root_discount
+    return Model(leading, shared, tokens, model)
 
 
 def scores(docs: DataFrame, model: Model, frequent: int = 65_536) -> DataFrame:
@@ -213,7 +225,7 @@ def scores(docs: DataFrame, model: Model, frequent: int = 65_536) -> DataFrame:
     top = model.words.orderBy(F.desc("c"), "word").limit(frequent).toArrow().combine_chunks()
     top = top.take(pa.array(np.argsort(top.column("word").to_numpy().view(np.uint64), kind="stable")))
     names = top.column("word").to_numpy().view(np.uint64)
-    table = np.outer(top.column("parent").to_numpy(), low)
+    table = np.outer(shared.parent(top.column("own").to_numpy()), low)
     for i, (us, xs) in enumerate(zip(top.column("contexts").to_pylist(), top.column("excess").to_pylist())):
         table[i, us] += np.array(xs) / size[us]
     tables = docs.sparkSession.sparkContext.broadcast(
@@ -252,7 +264,7 @@ def scores(docs: DataFrame, model: Model, frequent: int = 65_536) -> DataFrame:
         "row", F.col("key").bitwiseAND(F.lit(~(_CONTEXTS - 1))).alias("word"), F.col("key").bitwiseAND(F.lit(_CONTEXTS - 1)).alias("context")
     )
     own = F.coalesce(F.element_at(F.map_from_arrays("contexts", "excess"), F.col("context")), F.lit(0.0))
-    chance = own / of_context(size) + F.coalesce("parent", F.lit(shared.unseen())) * of_context(low)
+    chance = own / of_context(size) + shared.parent(F.coalesce("own", F.lit(0.0))) * of_context(low)
     count = F.coalesce("c", F.lit(0))
     rest = rare.join(model.words, "word", "left").groupBy("row").agg(
         F.count("c").alias("_known"), F.sum(F.log10((count + 0.5) / total)).alias("_base"), F.sum(F.log10(chance)).alias("_full")
