@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from paymart.schemas import AMOUNT_TYPE, RATE_TYPE, TEXT_LIMITS, TRANSACTION_COLUMNS
 
+# Patterns end in \z: $ would also match before a final line break.
 # A payment id: a UUID written 8-4-4-4-12 in hex digits of either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # Account numbers and currency codes: an optional minus sign and digits.
-SIGNED_INTEGER_PATTERN = r"^-?[0-9]+$"
+SIGNED_INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Rate-file codes: digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Amounts: at most 16 integer digits and at most two decimals.
-AMOUNT_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 # Transaction time: date and time, optionally with six fractional digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?\z"
 # Quote time: as above, or a date alone (midnight).
 QUOTE_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?)?\z"
 )
 # Rates: digits with an optional fraction.
-RATE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+RATE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 # Largest rate that fits decimal(12,3) once rounded.
 _MAX_RATE = "999999999.999"

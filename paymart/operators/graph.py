@@ -9,6 +9,7 @@ iteration lost with an executor is recomputed from the last checkpoint.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -73,11 +74,11 @@ comp AS (SELECT n, min(r) AS c FROM reach GROUP BY n)
 SELECT n, c, count(*) OVER (PARTITION BY c) FROM comp"""
 
 
-def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, w); dangling rank spreads uniformly.
 
     r(b) = (1 - d)/N + d * (sum_a r(a) w(a,b) / W(a) + sum over dangling a of r(a) / N).
-    Iterates until the L1 change is below tol.
+    Iterates until the L1 change is below tol; it shrinks by the damping, below 1, in every step.
     """
     spark = edges.sparkSession
     scratch.checkpoint_root(spark)
@@ -93,7 +94,7 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint()
     )
-    for it in range(max_iter):
+    for it in itertools.count():
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")

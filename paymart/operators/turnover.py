@@ -270,3 +270,18 @@ SELECT a.date_update, a.currency_from, a.amount_total, p.amount_total,
        (SELECT avg(CAST(b.amount_total AS DOUBLE)) FROM mart b WHERE b.currency_from = a.currency_from
           AND b.date_update BETWEEN a.date_update - INTERVAL 7 DAY AND a.date_update - INTERVAL 1 DAY)
 FROM mart a LEFT JOIN mart p ON p.currency_from = a.currency_from AND p.date_update = a.date_update - INTERVAL 1 DAY"""
+
+
+def currency_turnover_share(raw_lines: DataFrame, raw_quotes: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
+    """Each source currency's share of a business day's turnover in the reporting currency.
+
+    Shares come from unrounded sums; a day whose turnover nets to zero has none.
+    """
+    conv = M.converted_lines(raw_lines, raw_quotes, target=target)
+    sums = conv.groupBy("business_date", "currency_code").agg(F.sum("converted_amount").alias("own"))
+    day = F.sum("own").over(Window.partitionBy("business_date"))
+    return sums.withColumn("day", day).select(
+        "business_date", "currency_code", F.round("own", 2).cast("decimal(18,2)").alias("amount_420"),
+        F.round("day", 2).cast("decimal(18,2)").alias("day_amount_420"),
+        F.when(F.col("day") != 0, F.col("own").cast("double") / F.col("day").cast("double")).alias("share"),
+    )

@@ -86,6 +86,11 @@ def turnover_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turnover.turnover_day_over_day(global_metrics(spark, tables_dir))
 
 
+def currency_turnover_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source currency's share of the day's turnover."""
+    return turnover.currency_turnover_share(*_lines_quotes(spark, tables_dir))
+
+
 def sender_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender and day: lines, payments, currencies and turnover."""
     return accounts.sender_daily_activity(*_lines_quotes(spark, tables_dir))

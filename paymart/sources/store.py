@@ -44,9 +44,10 @@ class Store:
     def quarantine(self) -> str:
         return f"{self.root}/staging/quarantine"
 
-    def run_folder(self, run_id: str) -> str:
-        """Private state of one logical run (kept across its restarts)."""
-        return f"{self.root}/_runs/{run_id}"
+    @property
+    def mart_write(self) -> str:
+        """Rows on their way into the mart; empty when the last write finished."""
+        return f"{self.root}/dwh/_global_metrics_write"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

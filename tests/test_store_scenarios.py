@@ -195,7 +195,7 @@ def test_backfill_rerun_changes_nothing(spark):
     store = _store(spark)
     first = None
     for _ in range(2):
-        mart_plans.backfill_range(spark, lines, quotes, store, D1, D2, run_id="rerun-check")
+        mart_plans.backfill_range(spark, lines, quotes, store, D1, D2)
         now = [_rows(read(spark, store)) for read in (S.read_transactions, S.read_currencies, S.read_mart)]
         assert first is None or now == first
         first = now
