@@ -6,7 +6,8 @@ bytes the one with the smallest hash is the window's anchor, and neighbouring
 windows with one anchor form a fragment.  Equal windows have equal anchors at equal
 places, so only fragments with a common anchor need comparing.  If they are all the
 same string, everything in them is repeated.  Where they differ, each distinct one
-is fetched once, and a block of such fragments gets a suffix array:
+is fetched once.  Those that agree with another one on a string nearly as long as a
+window may have one in common, and a block of such fragments gets a suffix array:
 
 The Burrows-Wheeler transform and the longest common prefixes of the whole
 collection grow column by column.  Each round puts the next symbol (from the right)
@@ -40,8 +41,11 @@ def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * powers(_INVERSE)[: len(data) - width + 1])
 
 
-def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor, content, start, windows) of each fragment: text[start : start + windows - 1 + length]."""
+def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(anchor, content, start, windows, place) of each fragment: text[start : start + windows - 1 + length].
+
+    place is where its anchor starts within it.
+    """
     last = len(text) - length
     if last < 0:
         return
@@ -57,7 +61,7 @@ def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         else:
             end = min(at, last)
             following = at + 1 + int(hashes[at + 1 : at + 1 + span].argmin()) if end < last else at
-        yield int(hashes[at]) >> 1, xxhash.xxh3_64_intdigest(text[start : end + length], at - start) >> 1, start, end - start + 1
+        yield int(hashes[at]) >> 1, xxhash.xxh3_64_intdigest(text[start : end + length], at - start) >> 1, start, end - start + 1, at - start
         start, at = end + 1, following
 
 
@@ -73,10 +77,11 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
         live = np.flatnonzero(j < sizes)
         transform[at[live]] = column[live]
         order = np.argsort(transform, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        live = live[np.argsort(rank[at[live]])]
-        new = rank[at[live]]
+        latest = np.zeros(len(order), bool)
+        latest[at[live]] = True
+        new = np.flatnonzero(latest[order])
+        live = live[np.argsort(at[live])]
+        live = live[np.searchsorted(at[live], order[new])]
 
         def shared(k: np.ndarray) -> np.ndarray:
             """Common prefix of the suffixes that entries k - 1 and k of the sorted transform lead to."""
@@ -90,10 +95,12 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
             return out
 
         with_previous, with_next = shared(new), shared(new + 1)
-        places = new - np.arange(len(new)) + m
-        transform = np.insert(transform, places, _NONE)
-        common = np.insert(common, places, 0)
         at[live] = new + m
+        old = np.ones(len(order) + len(new), bool)
+        old[at[live]] = False
+        grown, longer = np.full(len(old), _NONE, np.uint8), np.zeros(len(old) + 1, np.int32)
+        grown[old], longer[:-1][old] = transform, common[:-1]
+        transform, common = grown, longer
         common[at[live] + 1] = with_next
         common[at[live]] = with_previous
     order = np.argsort(transform, kind="stable")
@@ -115,6 +122,31 @@ def _runs(marks: np.ndarray) -> np.ndarray:
     return np.stack([edges[::2], edges[1::2] - 1], 1)
 
 
+def _agreeing(texts: DataFrame, length: int) -> DataFrame:
+    """The fragments that may have a window in common with another one of their anchor, cut to where it may lie.
+
+    A window starts at most `slack` bytes before the anchor.  Wherever it does, it
+    holds the whole of one of a few slightly shorter strings, which start at fixed
+    steps before the anchor.  skipped is how many bytes were cut off in front.
+    """
+    slack = length - min(_ANCHOR, length)
+    step = max(1, slack // 12)
+    size = length - step + 1
+    inside = F.filter(
+        F.sequence(F.lit(0), F.lit(slack // step)),
+        lambda k: (F.col("place") >= k * step) & (F.col("place") - k * step + size <= F.length("text")),
+    )
+    parts = F.transform(inside, lambda k: F.struct(k.alias("k"), F.xxhash64(k, F.substring("text", F.col("place") - k * step + 1, F.lit(size))).alias("part")))
+    each = texts.select("anchor", "content", F.explode(parts).alias("p")).select("anchor", "content", "p.k", "p.part")
+    common = each.groupBy("anchor", "part").count().where("count > 1").select("anchor", "part")
+    reach = each.join(common, ["anchor", "part"]).groupBy("anchor", "content").agg(F.min("k").alias("least"), F.max("k").alias("most"))
+    first = F.greatest(F.lit(0), F.col("place") - (F.col("most") + 1) * step + 1)
+    return texts.join(reach, ["anchor", "content"]).withColumn("skipped", first).select(
+        "anchor", "content", "skipped",
+        F.substring("text", F.col("skipped") + 1, F.col("place") - F.col("least") * step + length - F.col("skipped")).alias("text"),
+    )
+
+
 def repeated_windows(docs: DataFrame, length: int, block: int = 256, largest: int = 20_000) -> DataFrame:
     """(row, first, last): ranges of starts of repeated windows; docs has row and text as bytes."""
 
@@ -124,22 +156,24 @@ def repeated_windows(docs: DataFrame, length: int, block: int = 256, largest: in
                 part = batch.slice(at, 1000)
                 found = [(row, *f) for row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) for f in fragments(text, length)]
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["row", "anchor", "content", "start", "windows"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["row", "anchor", "content", "start", "windows", "place"])
 
-    found = stored(docs.mapInArrow(split, "row bigint, anchor bigint, content bigint, start bigint, windows bigint"), "fragments")
+    found = stored(docs.mapInArrow(split, "row bigint, anchor bigint, content bigint, start bigint, windows bigint, place bigint"), "fragments")
     anchors = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")
     ).where("n > 1").select("anchor", "differ")
     hits = stored(found.join(anchors, "anchor"), "common-fragments")
     distinct = hits.where("differ").groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("at")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows", "place")).alias("at")
     )
-    asked = distinct.groupBy("at.row").agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows")).alias("asked"))
+    asked = distinct.groupBy("at.row").agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows", "at.place")).alias("asked"))
     texts = docs.join(asked, "row").select("text", F.explode("asked").alias("a")).select(
-        "a.anchor", "a.content", "a.n", "a.windows",
+        "a.anchor", "a.content", "a.n", "a.windows", F.col("a.place").cast("int").alias("place"),
         F.substring("text", F.col("a.start").cast("int") + 1, (F.col("a.windows") + length - 1).cast("int")).alias("text"),
     )
     texts = stored(texts, "distinct-fragments")
+    several = texts.where("n > 1").select("anchor", "content", F.lit(0).cast("bigint").alias("first"), (F.col("windows") - 1).alias("last"))
+    texts = stored(_agreeing(texts, length), "agreeing-fragments")
     large = texts.groupBy("anchor").count().where(F.col("count") > largest).select("anchor")
     blocks = max(1, texts.count() // block)
 
@@ -147,17 +181,16 @@ def repeated_windows(docs: DataFrame, length: int, block: int = 256, largest: in
         marks = repeated_suffixes(table.column("text").to_pylist(), length)
         runs = [_runs(m) for m in marks]
         of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        places = np.concatenate([*runs, np.empty((0, 2), np.int64)]).astype(np.int64)
+        places = np.concatenate([*runs, np.empty((0, 2), np.int64)]).astype(np.int64) + table.column("skipped").to_numpy()[of][:, None]
         return pa.table({"anchor": table.column("anchor").take(pa.array(of)), "content": table.column("content").take(pa.array(of)), "first": places[:, 0], "last": places[:, 1]})
 
-    several = texts.where("n > 1").select("anchor", "content", F.lit(0).cast("bigint").alias("first"), (F.col("windows") - 1).alias("last"))
     compared = texts.join(large, "anchor", "left_anti").select(
-        F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"), "anchor", "content", "text"
+        F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"), "anchor", "content", "skipped", "text"
     ).groupBy("block").applyInArrow(compare, "anchor bigint, content bigint, first bigint, last bigint")
     # An anchor with more distinct fragments than a task should hold: count its windows one by one instead.
     each = texts.join(large, "anchor", "left_semi").select(
-        "anchor", "content", F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("at"), "text"
-    ).select("anchor", "content", "at", F.unhex(F.sha2(F.substring("text", F.col("at") + 1, F.lit(length)), 256)).alias("window"))
+        "anchor", "content", "skipped", F.explode(F.sequence(F.lit(0), F.length("text") - length)).alias("at"), "text"
+    ).select("anchor", "content", (F.col("skipped") + F.col("at")).alias("at"), F.unhex(F.sha2(F.substring("text", F.col("at") + 1, F.lit(length)), 256)).alias("window"))
     common = each.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
     single = each.join(common, ["anchor", "window"]).select(
         "anchor", "content", F.col("at").cast("bigint").alias("first"), F.col("at").cast("bigint").alias("last")
