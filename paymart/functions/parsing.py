@@ -179,3 +179,14 @@ def ntz_literal(value) -> Column:
     if not isinstance(value, _dt.datetime):
         value = _dt.datetime.combine(value, _dt.time())
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, from its date and clock fields.
+
+    timestamp_diff converts through the session time zone, where a clock
+    change makes an hour vanish or repeat.
+    """
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86_400 + clock) * 1_000_000 + micros

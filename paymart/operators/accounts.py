@@ -250,11 +250,6 @@ SELECT grid.cw, CAST(grid.k AS INTEGER), grid.n, coalesce(counted.m, 0)
 FROM grid LEFT JOIN counted ON grid.cw = counted.cw AND grid.k = counted.k"""
 
 
-def epoch_micros(ts) -> F.Column:
-    """Microseconds since 1970-01-01 of a timestamp_ntz, free of any session time zone."""
-    return F.timestamp_diff("MICROSECOND", parsing.ntz_literal(dt.datetime(1970, 1, 1)), ts)
-
-
 def sender_burst_alerts(raw_lines: DataFrame, window_minutes: int = 10, threshold: int = 20,
                         bucket_minutes: int = 60) -> DataFrame:
     """Senders with lines whose preceding window_minutes hold at least threshold lines.
@@ -272,7 +267,7 @@ def sender_burst_alerts(raw_lines: DataFrame, window_minutes: int = 10, threshol
         raise ValueError("the window must not be longer than a bucket")
     lines = L.mart_lines(raw_lines).select(
         "account_number_from", "transaction_dt", "business_date",
-        epoch_micros(F.col("transaction_dt")).alias("_us"),
+        parsing.epoch_micros(F.col("transaction_dt")).alias("_us"),
     )
     lines = lines.withColumn("_bucket", F.floor(F.col("_us") / b_us))
     owned = lines.withColumn("_own", F.lit(True))

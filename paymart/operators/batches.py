@@ -102,7 +102,7 @@ def late_arrival_report(raw_lines: DataFrame, listing: DataFrame) -> DataFrame:
         F.max("landed").alias("last_landed"),
     )
     day_end = F.date_add("business_date", 1).cast("timestamp_ntz")
-    delay_days = F.floor(F.timestamp_diff("MICROSECOND", day_end, F.col("last_landed")) / F.lit(86_400_000_000))
+    delay_days = F.floor((parsing.epoch_micros(F.col("last_landed")) - parsing.epoch_micros(day_end)) / F.lit(86_400_000_000))
     return agg.select(
         "business_date", "lines", "late_lines", "last_landed",
         F.greatest(delay_days, F.lit(0)).cast("int").alias("max_delay_days"),

@@ -173,7 +173,7 @@ def settlement_latency(raw_lines: DataFrame) -> DataFrame:
     from paymart.operators.quantiles import exact_percentiles
 
     final = current_state(raw_lines).where("is_final")
-    latency = F.timestamp_diff("MICROSECOND", F.col("first_dt"), F.col("transaction_dt")) / F.lit(1_000_000.0)
+    latency = (parsing.epoch_micros(F.col("transaction_dt")) - parsing.epoch_micros(F.col("first_dt"))) / F.lit(1_000_000.0)
     lat = final.select(F.col("first_dt").cast("date").alias("business_date"), "transaction_type",
                        latency.alias("latency"))
     keys = ["business_date", "transaction_type"]

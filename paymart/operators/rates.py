@@ -284,7 +284,7 @@ def rate_quote_anomalies(raw_quotes: DataFrame) -> DataFrame:
         .select(F.lit("repeat").alias("kind"), "date_update", "currency_code", "currency_code_with", "lines",
                 "min_rate", "max_rate")
     )
-    norm_key = [F.date_format("date_update", "yyyy-MM-dd HH:mm:ss").alias("date_update"),
+    norm_key = [F.substring(F.col("date_update").cast("string"), 1, 19).alias("date_update"),
                 F.col("currency_code").cast("string").alias("currency_code"),
                 F.col("currency_code_with").cast("string").alias("currency_code_with")]
     stats = [F.count(F.lit(1)).alias("lines"), F.min("currency_with_div").alias("min_rate"),

@@ -1,9 +1,14 @@
 """Streaming ingest, mart upkeep, hourly turnover with a lateness cutoff, late-line
-alerts and status-event deduplication."""
+alerts and status-event deduplication.
+
+Rates and the store's listing grow while a stream runs, so jobs take a function
+that reads them and call it in every micro-batch.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,7 @@ from paymart.sources import csv_store
 from paymart.sources import store as S
 
 BATCH_COLUMN = "ingest_batch"
+ALERT_SCHEMA = "operation_id string, business_date date, batch_file string, landed timestamp_ntz, delay_hours double"
 
 
 @dataclass(frozen=True)
@@ -66,9 +72,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Everything the micro-batches wrote to path, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Everything the micro-batches wrote to path, without the batch column.
+
+    A table that may have no rows yet needs its schema (a DDL string).
+    """
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, {BATCH_COLUMN} int")
+    return reader.parquet(path).drop(BATCH_COLUMN)
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -109,12 +119,11 @@ def staged_stream_lines(spark: SparkSession, out: StreamStore) -> DataFrame:
 
 # -- mart upkeep ------------------------------------------------------------
 
-def maintain_mart(spark: SparkSession, store_uri: str, raw_quotes: DataFrame, out: StreamStore,
+def maintain_mart(spark: SparkSession, store_uri: str, read_quotes: Callable[[], DataFrame], out: StreamStore,
                   files_per_trigger: int = 8, available_now: bool = True,
                   target: int = TARGET_CURRENCY) -> StreamingQuery:
     """Keep the daily mart current: after each arrival, recompute every (day, currency)
     its valid lines touch over all lines seen so far, and upsert those keys."""
-    rates = R.day_rates(raw_quotes, target)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -128,6 +137,7 @@ def maintain_mart(spark: SparkSession, store_uri: str, raw_quotes: DataFrame, ou
         keys = spark.createDataFrame([(r["business_date"], r["currency_code"]) for r in touched],
                                      "date_update date, currency_from bigint")
         seen = read_batches(spark, out.table("mart_lines")).where(F.col("business_date").isin(days))
+        rates = R.day_rates(read_quotes(), target)
         fresh = M.mart_from_staged(L.eligible(seen), rates).join(F.broadcast(keys), ["date_update", "currency_from"],
                                                                   "left_semi")
         mart_plans.upsert_mart(spark, out.staging, fresh)
@@ -138,8 +148,8 @@ def maintain_mart(spark: SparkSession, store_uri: str, raw_quotes: DataFrame, ou
 
 # -- hourly turnover with a lateness cutoff -----------------------------------
 
-def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: DataFrame, listing: DataFrame,
-                           out: StreamStore, lateness_hours: int = 48, files_per_trigger: int = 8,
+def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, read_quotes: Callable[[], DataFrame],
+                           read_listing: Callable[[], DataFrame], out: StreamStore, lateness_hours: int = 48, files_per_trigger: int = 8,
                            available_now: bool = True, target: int = TARGET_CURRENCY) -> StreamingQuery:
     """Hourly lines and turnover per currency; a line counts only if its file landed at
     most lateness_hours after its hour ended, later ones are counted as dropped.
@@ -148,13 +158,11 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
     so a Spark event-time watermark (which would also drop late rows without
     counting them) does not express it.  Instead each micro-batch appends its
     partial sums per hour (partitioned by the hour's day) and its largest
-    landing time to a small clock table.  Hours whose cutoff lies between the
-    previous clock and this batch's clock are closed: their totals are summed
+    landing time to a small clock table.  Hours whose cutoff the clock has passed
+    since the last micro-batch are closed: their totals are summed
     from the partials of those few days only and written to 'closed_hours'.
     Sums are exact, so totals do not depend on how files are grouped.
     """
-    rates = R.day_rates(raw_quotes, target)
-    landing = _landing(listing)
     partials_path, closed_path, clock_path = (
         out.table("hourly_partials"), out.table("closed_hours"), out.table("hourly_clock"))
     close_after = dt.timedelta(hours=lateness_hours + 1)
@@ -163,7 +171,7 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         lines = L.eligible(L.valid_lines(csv_store.bind_lines(df), keep=("batch_file",)))
-        conv = R.convert(lines, rates).join(landing, "batch_file", "left")
+        conv = R.convert(lines, R.day_rates(read_quotes(), target)).join(_landing(read_listing()), "batch_file", "left")
         hour = hour_start(F.col("transaction_dt"))
         counted = F.col("landed").isNotNull() & (F.col("landed") <= hour + cutoff)
         partial = conv.groupBy(hour.alias("hour_start"), "currency_code").agg(
@@ -186,10 +194,10 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, raw_quotes: Data
         hi = now - close_after
         lo = before - close_after if before is not None else None
         days = F.col("hour_day") <= F.lit(hi.date())
-        window = F.col("hour_start") <= parsing.ntz_literal(hi)
+        window = F.col("hour_start") < parsing.ntz_literal(hi)
         if lo is not None:
             days = days & (F.col("hour_day") >= F.lit(lo.date()))
-            window = window & (F.col("hour_start") > parsing.ntz_literal(lo))
+            window = window & (F.col("hour_start") >= parsing.ntz_literal(lo))
         closing = hourly_totals(read_batches(spark, partials_path).where(days).where(window))
         _write_batch(closing, closed_path, batch_id)
 
@@ -208,10 +216,9 @@ def hourly_totals(partials: DataFrame) -> DataFrame:
 
 # -- late-line alerts -------------------------------------------------------
 
-def late_line_alerts(spark: SparkSession, store_uri: str, listing: DataFrame, out: StreamStore,
+def late_line_alerts(spark: SparkSession, store_uri: str, read_listing: Callable[[], DataFrame], out: StreamStore,
                      files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
     """One alert per batch line whose file landed more than a day after its business day ended."""
-    landing = _landing(listing)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         bound = csv_store.bind_lines(df)
@@ -220,11 +227,11 @@ def late_line_alerts(spark: SparkSession, store_uri: str, listing: DataFrame, ou
             F.col("business_date").isNotNull()
         )
         day_end = F.date_add("business_date", 1).cast("timestamp_ntz")
-        alerts = lines.join(landing, "batch_file").where(
+        alerts = lines.join(_landing(read_listing()), "batch_file").where(
             F.col("landed") > F.date_add("business_date", 2).cast("timestamp_ntz")
         ).select(
             "operation_id", "business_date", "batch_file", "landed",
-            (F.timestamp_diff("MICROSECOND", day_end, F.col("landed")) / F.lit(3_600_000_000.0)).alias("delay_hours"),
+            ((parsing.epoch_micros(F.col("landed")) - parsing.epoch_micros(day_end)) / F.lit(3_600_000_000.0)).alias("delay_hours"),
         )
         _write_batch(alerts, out.table("late_alerts"), batch_id)
 
@@ -234,7 +241,7 @@ def late_line_alerts(spark: SparkSession, store_uri: str, listing: DataFrame, ou
 
 # -- status events ------------------------------------------------------------
 
-def status_events(spark: SparkSession, store_uri: str, listing: DataFrame, out: StreamStore,
+def status_events(spark: SparkSession, store_uri: str, read_listing: Callable[[], DataFrame], out: StreamStore,
                   files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
     """One event per (payment, status): earliest time, first delivering file, deliveries.
 
@@ -242,10 +249,11 @@ def status_events(spark: SparkSession, store_uri: str, listing: DataFrame, out:
     merges them with min/min/sum, so the result does not depend on how the
     files were grouped into batches, and re-deliveries only add deliveries.
     """
-    landing = _landing(listing)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lines = L.valid_lines(csv_store.bind_lines(df), keep=("batch_file",)).join(landing, "batch_file", "left")
+        lines = L.valid_lines(csv_store.bind_lines(df), keep=("batch_file",)).join(
+            _landing(read_listing()), "batch_file", "left"
+        )
         partial = lines.groupBy(
             parsing.normalised_id(F.col("operation_id")).alias("operation_id"),
             parsing.normalised_status(F.col("status")).alias("status"),

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from paymart.functions import money, parsing
 from paymart.operators import batches, lines, rates
 from paymart.sources import csv_store
+from paymart.streaming import batches as streams
 from tests import golden
 
 
@@ -108,3 +109,19 @@ def test_field_conflicts_compare_parsed_values(spark):
             _line(4, 1, 2, "9.00", "2022-10-01 01:05:00", cur="430", ident="00000000-0000-0000-0000-000000000002")]
     got = [tuple(r) for r in payments.operation_field_conflicts(golden.raw_frames(spark, rows, [])[0]).collect()]
     assert got == [("00000000-0000-0000-0000-000000000002", ["account_number_to", "currency_code"], 2)]
+
+
+def test_time_differences_ignore_clock_changes_of_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Asuncion")  # skips the first hour of 2022-10-02
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2022-10-02 00:00:00' AS a, timestamp_ntz'2022-10-02 01:00:00.000001' AS b")
+        assert row.select(parsing.epoch_micros(F.col("b")) - parsing.epoch_micros(F.col("a"))).first()[0] == 3_600_000_001
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_stream_without_late_lines_has_an_empty_alert_table(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    streams._write_batch(spark.createDataFrame([], streams.ALERT_SCHEMA), path, 0)
+    assert streams.read_batches(spark, path, streams.ALERT_SCHEMA).count() == 0
