@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from paymart.llm.common import mixed, slices, stored
 
 _ANCHOR = 100
-_NONE = 255  # never a byte of UTF-8 text
+_SYMBOL = 4  # bytes that the suffix arrays take as one symbol
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -65,13 +65,22 @@ def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, in
         start, at = end + 1, following
 
 
-def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """For each string, whether the `length` bytes from each of its places on also start elsewhere in the collection."""
+def _symbols(text: bytes, lead: int) -> np.ndarray:
+    """The text from byte `lead` on as whole symbols of _SYMBOL bytes."""
+    return np.frombuffer(text, f"<u{_SYMBOL}", (len(text) - lead) // _SYMBOL, lead)
+
+
+def repeated_suffixes(strings: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """For each string of symbols, whether the `length` symbols from each of its places on also start elsewhere in the collection."""
     m, sizes = len(strings), np.array([len(s) for s in strings])
-    symbols = np.full((int(sizes.max()), m), _NONE, np.uint8)  # column j: what stands j + 1 places before each end
-    for i, s in enumerate(strings):
-        symbols[: len(s), i] = np.frombuffer(s, np.uint8)[::-1]
-    transform, common = np.full(m, _NONE, np.uint8), np.zeros(m + 1, np.int32)  # common[p]: shared with the suffix before p
+    found, dense = np.unique(np.concatenate(strings), return_inverse=True)
+    # Numbers of 16 bits are sorted by counting.
+    kind = np.uint16 if len(found) < 0xFFFF else np.uint32
+    none = np.iinfo(kind).max
+    symbols = np.full((int(sizes.max()), m), none, kind)  # column j: what stands j + 1 places before each end
+    for i, s in enumerate(np.split(dense.astype(kind), np.cumsum(sizes)[:-1])):
+        symbols[: len(s), i] = s[::-1]
+    transform, common = np.full(m, none, kind), np.zeros(m + 1, np.int32)  # common[p]: shared with the suffix before p
     at = np.arange(m)  # where each string's latest suffix stands
     for j, column in enumerate(symbols):
         live = np.flatnonzero(j < sizes)
@@ -88,7 +97,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
             out = np.zeros(len(k), np.int32)
             inside = np.flatnonzero((k > 0) & (k < len(order)))
             before, after = order[k[inside] - 1], order[k[inside]]
-            same = (transform[before] == transform[after]) & (transform[after] != _NONE)
+            same = (transform[before] == transform[after]) & (transform[after] != none)
             inside, bounds = inside[same], np.stack([before[same] + 1, after[same] + 1], 1).reshape(-1)
             if len(inside):
                 out[inside] = 1 + np.minimum.reduceat(common, bounds)[::2]
@@ -98,7 +107,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
         at[live] = new + m
         old = np.ones(len(order) + len(new), bool)
         old[at[live]] = False
-        grown, longer = np.full(len(old), _NONE, np.uint8), np.zeros(len(old) + 1, np.int32)
+        grown, longer = np.full(len(old), none, kind), np.zeros(len(old) + 1, np.int32)
         grown[old], longer[:-1][old] = transform, common[:-1]
         transform, common = grown, longer
         common[at[live] + 1] = with_next
@@ -116,6 +125,30 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
     return out
 
 
+def repeated_starts(texts: list[bytes], anchors: list[int], length: int) -> list[np.ndarray]:
+    """For each text, whether the window of `length` bytes from each of its places on occurs in another one too.
+
+    anchors says where each text's anchor starts.  Windows that are equal lie
+    alike around it, so symbols counted from there are equal as well: all whole
+    ones in a window, of which the suffix array finds the repeated runs.  The few
+    bytes around each run decide between the windows that have it in common.
+    """
+    if length < 2 * _SYMBOL:
+        marks = repeated_suffixes([np.frombuffer(t, np.uint8) for t in texts], length)
+        return [m[: len(t) - length + 1] for m, t in zip(marks, texts)]
+    leads, whole = [a % _SYMBOL for a in anchors], (length - _SYMBOL + 1) // _SYMBOL
+    marks = repeated_suffixes([_symbols(t, a) for t, a in zip(texts, leads)], whole)
+    out, seen = [np.zeros(len(t) - length + 1, bool) for t in texts], {}
+    for i, (text, lead) in enumerate(zip(texts, leads)):
+        firsts = np.flatnonzero(marks[i]) * _SYMBOL + lead
+        starts = (firsts[:, None] - np.arange(_SYMBOL)[::-1]).reshape(-1)
+        for start in starts[(starts >= 0) & (starts < len(out[i]))].tolist():
+            other = seen.setdefault(xxhash.xxh3_128_digest(text[start : start + length]), (i, start))
+            if other != (i, start):
+                out[i][start] = out[other[0]][other[1]] = True
+    return out
+
+
 def _runs(marks: np.ndarray) -> np.ndarray:
     """First and last place of each run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]])))
@@ -142,7 +175,7 @@ def _agreeing(texts: DataFrame, length: int) -> DataFrame:
     reach = each.join(common, ["anchor", "part"]).groupBy("anchor", "content").agg(F.min("k").alias("least"), F.max("k").alias("most"))
     first = F.greatest(F.lit(0), F.col("place") - (F.col("most") + 1) * step + 1)
     return texts.join(reach, ["anchor", "content"]).withColumn("skipped", first).select(
-        "anchor", "content", "skipped",
+        "anchor", "content", "skipped", (F.col("place") - F.col("skipped")).alias("place"),
         F.substring("text", F.col("skipped") + 1, F.col("place") - F.col("least") * step + length - F.col("skipped")).alias("text"),
     )
 
@@ -178,14 +211,14 @@ def repeated_windows(docs: DataFrame, length: int, block: int = 256, largest: in
     blocks = max(1, texts.count() // block)
 
     def compare(table: pa.Table) -> pa.Table:
-        marks = repeated_suffixes(table.column("text").to_pylist(), length)
+        marks = repeated_starts(table.column("text").to_pylist(), table.column("place").to_pylist(), length)
         runs = [_runs(m) for m in marks]
         of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         places = np.concatenate([*runs, np.empty((0, 2), np.int64)]).astype(np.int64) + table.column("skipped").to_numpy()[of][:, None]
         return pa.table({"anchor": table.column("anchor").take(pa.array(of)), "content": table.column("content").take(pa.array(of)), "first": places[:, 0], "last": places[:, 1]})
 
     compared = texts.join(large, "anchor", "left_anti").select(
-        F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"), "anchor", "content", "skipped", "text"
+        F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"), "anchor", "content", "skipped", "place", "text"
     ).groupBy("block").applyInArrow(compare, "anchor bigint, content bigint, first bigint, last bigint")
     # An anchor with more distinct fragments than a task should hold: count its windows one by one instead.
     each = texts.join(large, "anchor", "left_semi").select(
