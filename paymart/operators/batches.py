@@ -245,3 +245,46 @@ def check_constraints(raw_lines: DataFrame) -> DataFrame:
     load would enforce, counted instead of enforced; an empty result means clean input."""
     report = constraint_violation_report(raw_lines)
     return report.groupBy("column_name", "rule").agg(F.sum("violations").alias("violations"))
+
+
+_LINE_KEY = ("operation_id", "account_number_from", "account_number_to", "currency_code", "country", "status",
+             "transaction_type", "amount", "transaction_dt")
+
+
+def mart_day_completeness(staged: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Per business day, staged lines against the valid lines now in the store.
+
+    Equal lines are counted on each side in one aggregate, repeats included; a
+    day is to be recomputed when a line that the mart counts is missing or extra.
+    """
+
+    def counted(rows: DataFrame, stored: int) -> DataFrame:
+        return rows.select(
+            F.lower("operation_id").alias("operation_id"), *_LINE_KEY[1:],
+            F.lit(stored).cast("bigint").alias("stored"), F.lit(1 - stored).cast("bigint").alias("staged"),
+        )
+
+    each = counted(L.valid_lines(raw_lines), 1).unionByName(counted(staged, 0)).groupBy(*_LINE_KEY).agg(
+        F.sum("stored").alias("stored"), F.sum("staged").alias("staged")
+    )
+    lacking = F.col("stored") - F.col("staged")
+    in_mart = (F.col("account_number_from") >= 0) & (F.col("account_number_to") >= 0)
+    return each.groupBy(F.col("transaction_dt").cast("date").alias("business_date")).agg(
+        F.sum("staged").alias("staged_lines"), F.sum("stored").alias("store_lines"),
+        F.sum(F.greatest(lacking, F.lit(0))).alias("missing_lines"), F.sum(F.greatest(-lacking, F.lit(0))).alias("extra_lines"),
+        F.bool_or((lacking != 0) & in_mart).alias("recompute"),
+    )
+
+
+# Staged lines against lines in the store per day, in DuckDB SQL.
+MART_DAY_COMPLETENESS_SQL = "WITH " + L.VALID_LINES_CTES + """,
+a AS (SELECT lower(operation_id) AS id, * EXCLUDE (operation_id, business_date, batch_file), count(*) AS n FROM valid_lines GROUP BY ALL),
+b AS (SELECT lower(operation_id) AS id, * EXCLUDE (operation_id), count(*) AS m FROM staging_prior GROUP BY ALL),
+both_sides AS (
+  SELECT transaction_dt, account_number_from >= 0 AND account_number_to >= 0 AS counts, coalesce(n, 0) AS n, coalesce(m, 0) AS m
+  FROM a FULL JOIN b USING (id, account_number_from, account_number_to, currency_code, country, status, transaction_type, amount, transaction_dt)
+)
+SELECT CAST(transaction_dt AS DATE) AS business_date, CAST(sum(m) AS BIGINT) AS staged_lines, CAST(sum(n) AS BIGINT) AS store_lines,
+       CAST(sum(greatest(n - m, 0)) AS BIGINT) AS missing_lines, CAST(sum(greatest(m - n, 0)) AS BIGINT) AS extra_lines,
+       bool_or(n <> m AND counts) AS recompute
+FROM both_sides GROUP BY 1"""

@@ -1,6 +1,6 @@
 """Payment-level views: one payment has one line per status change.
 
-Every view here is a hash aggregate keyed by the lower-cased payment id, with
+Every view here is an aggregate keyed by the lower-cased payment id, with
 partial aggregation before the shuffle; the latest line of a payment is taken
 with max over an ordered struct rather than a window, so no payment's lines
 need to be sorted together.
@@ -27,7 +27,7 @@ def current_state(raw_lines: DataFrame) -> DataFrame:
     """Latest known state of every payment, plus first_dt and the final line's type.
 
     The latest line has the greatest transaction_dt; ties go to the higher
-    status rank, then the greater status text.
+    status rank, then the greater status text, amount, currency and accounts.
     """
     valid = L.valid_lines(raw_lines).select(
         parsing.normalised_id(F.col("operation_id")).alias("operation_id"),
@@ -38,7 +38,7 @@ def current_state(raw_lines: DataFrame) -> DataFrame:
     latest = F.max(
         F.struct(
             F.col("transaction_dt"), status_rank(F.col("status")).alias("rank"), F.col("status"),
-            F.col("currency_code"), F.col("amount"), F.col("account_number_from"),
+            F.col("amount"), F.col("currency_code"), F.col("account_number_from"),
             F.col("account_number_to"), F.col("transaction_type"),
         )
     )
@@ -68,7 +68,7 @@ def operation_current_state(raw_lines: DataFrame) -> DataFrame:
     return current_state(raw_lines).select(*STATE_COLUMNS)
 
 
-_STATE_CTE = """,
+STATE_CTE = """,
 norm AS (
   SELECT lower(operation_id) AS id, lower(trim(status, ' ')) AS st, transaction_dt, currency_code, amount,
          account_number_from, account_number_to, transaction_type
@@ -78,7 +78,7 @@ ranked AS (
   SELECT *, CASE WHEN st IN ('done', 'failed', 'blocked', 'chargeback') THEN 2 WHEN st = 'in_progress' THEN 1 ELSE 0 END AS rk,
          row_number() OVER (PARTITION BY id ORDER BY transaction_dt DESC,
            CASE WHEN st IN ('done', 'failed', 'blocked', 'chargeback') THEN 2 WHEN st = 'in_progress' THEN 1 ELSE 0 END DESC,
-           st DESC, currency_code DESC, amount DESC, account_number_from DESC, account_number_to DESC,
+           st DESC, amount DESC, currency_code DESC, account_number_from DESC, account_number_to DESC,
            transaction_type DESC) AS rn,
          count(*) OVER (PARTITION BY id) AS lines,
          min(transaction_dt) OVER (PARTITION BY id) AS first_dt
@@ -91,7 +91,7 @@ state AS (
   FROM ranked WHERE rn = 1
 )"""
 
-OPERATION_CURRENT_STATE_SQL = _CTES.rstrip() + _STATE_CTE + """
+OPERATION_CURRENT_STATE_SQL = _CTES.rstrip() + STATE_CTE + """
 SELECT operation_id, status, transaction_dt, currency_code, amount, account_number_from, account_number_to,
        lines, is_final FROM state"""
 
@@ -182,7 +182,7 @@ def settlement_latency(raw_lines: DataFrame) -> DataFrame:
     return pct.select(*keys, F.col("n").alias("payments"), "p50_seconds", "p95_seconds", "max_seconds")
 
 
-SETTLEMENT_LATENCY_SQL = _CTES.rstrip() + _STATE_CTE + """,
+SETTLEMENT_LATENCY_SQL = _CTES.rstrip() + STATE_CTE + """,
 lat AS (SELECT CAST(first_dt AS DATE) AS d, transaction_type,
                CAST(epoch_us(transaction_dt) - epoch_us(first_dt) AS DOUBLE) / 1000000 AS s
         FROM state WHERE is_final)
@@ -200,7 +200,7 @@ def failure_rate_by_type(raw_lines: DataFrame) -> DataFrame:
     return agg.withColumn("failure_rate", (F.col("failed") + F.col("blocked")) / F.col("payments"))
 
 
-FAILURE_RATE_BY_TYPE_SQL = _CTES.rstrip() + _STATE_CTE + """,
+FAILURE_RATE_BY_TYPE_SQL = _CTES.rstrip() + STATE_CTE + """,
 f AS (SELECT CAST(transaction_dt AS DATE) AS d, transaction_type, count(*) AS n,
              count(*) FILTER (WHERE status = 'failed') AS fa, count(*) FILTER (WHERE status = 'blocked') AS bl
       FROM state WHERE is_final GROUP BY 1, 2)

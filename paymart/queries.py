@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import accounts, approx, batches, graph, mart, metrics, models, payments, rates, turnover
+from paymart.operators import accounts, approx, batches, graph, ledger, mart, metrics, models, payments, rates, turnover
 from paymart.operators import lines as lines_mod
 from paymart.plans import mart as mart_plans
 from paymart.plans import staging
@@ -91,6 +91,21 @@ def currency_turnover_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turnover.currency_turnover_share(*_lines_quotes(spark, tables_dir))
 
 
+def settled_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover of completed payments, each once, beside the mart's figures."""
+    return ledger.settled_turnover(*_lines_quotes(spark, tables_dir))
+
+
+def account_daily_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's daily movements and running position per currency."""
+    return ledger.account_daily_positions(tables.batch_rows(spark, tables_dir))
+
+
+def mart_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lines against lines now in the store, per day."""
+    return batches.mart_day_completeness(tables.staging_prior(spark, tables_dir), tables.batch_rows(spark, tables_dir))
+
+
 def sender_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender and day: lines, payments, currencies and turnover."""
     return accounts.sender_daily_activity(*_lines_quotes(spark, tables_dir))

@@ -6,6 +6,7 @@ tables_dir holds one Parquet dataset per table:
     batch_objects   the listing of the object store
     rate_quotes     the lines of the currency-rate history, as text
     mart_prior      the stored mart as an earlier run left it
+    staging_prior   typed lines as earlier imports staged them
 """
 
 from __future__ import annotations
@@ -31,3 +32,7 @@ def rate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mart_prior")
+
+
+def staging_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "staging_prior")

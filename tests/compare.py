@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("txn_batch_rows", "batch_objects", "rate_quotes", "mart_prior")
+TABLES = ("txn_batch_rows", "batch_objects", "rate_quotes", "mart_prior", "staging_prior")
 
 
 def data_dir(scale: str) -> str:

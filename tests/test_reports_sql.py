@@ -3,7 +3,7 @@
 import pytest
 
 from paymart import queries
-from paymart.operators import accounts, batches, metrics, payments, rates, turnover
+from paymart.operators import accounts, batches, ledger, metrics, payments, rates, turnover
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -43,6 +43,9 @@ CASES = {
     "cross_rate_consistency": (queries.cross_rate_consistency, rates.CROSS_RATE_CONSISTENCY_SQL),
     "rate_quote_anomalies": (queries.rate_quote_anomalies, rates.RATE_QUOTE_ANOMALIES_SQL),
     "payment_status_funnel": (queries.payment_status_funnel, payments.PAYMENT_STATUS_FUNNEL_SQL),
+    "settled_turnover": (queries.settled_turnover, ledger.SETTLED_TURNOVER_SQL),
+    "account_daily_positions": (queries.account_daily_positions, ledger.ACCOUNT_DAILY_POSITIONS_SQL),
+    "mart_day_completeness": (queries.mart_day_completeness, batches.MART_DAY_COMPLETENESS_SQL),
     "sender_concentration": (queries.sender_concentration, accounts.SENDER_CONCENTRATION_SQL),
 }
 

@@ -200,3 +200,15 @@ def test_backfill_rerun_changes_nothing(spark):
         assert first is None or now == first
         first = now
     assert first[2] == golden.expected_rows() + [(D2, 410, Decimal("50.00"), 1, Decimal("50.00"), 1)]
+
+
+def test_any_header_and_line_breaks(spark, tmp_path):
+    # Made-up batch files: quoted header, missing columns, a line break and a comma within quotes.
+    (tmp_path / "transactions_batch_1.csv").write_text('"status","operation_id"\n"do\nne, ""x""",a\n,b\n"",c\n')
+    (tmp_path / "transactions_batch_2.csv").write_text("amount,country\n5,NL\n")
+    (tmp_path / "other.csv").write_text("amount\n7\n")
+    rows = csv_store.scan_csv_batches(spark, str(tmp_path)).collect()
+    got = {(r.operation_id, r.status, r.amount, r.country, r.batch_file[-5]) for r in rows}
+    assert got == {
+        ("a", 'do\nne, "x"', None, None, "1"), ("b", None, None, None, "1"), ("c", "", None, None, "1"), (None, None, "5", "NL", "2"),
+    }
