@@ -195,7 +195,8 @@ def repeated_windows(docs: DataFrame, length: int, block: int = 256, largest: in
     anchors = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")
     ).where("n > 1").select("anchor", "differ")
-    hits = stored(found.join(anchors, "anchor"), "common-fragments")
+    # Stored, so that the join has a shuffle of its own, in which Spark splits a frequent anchor.
+    hits = stored(found.join(stored(anchors, "common-anchors"), "anchor"), "common-fragments")
     distinct = hits.where("differ").groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows", "place")).alias("at")
     )
