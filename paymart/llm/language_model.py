@@ -1,17 +1,17 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant: its customers are the words seen in it, its tables
-send one customer each to the parent restaurant, which all contexts share and which
-falls back on a uniform guess over the vocabulary.  A context is the word before,
-if that is one of the most frequent words, and otherwise "any other word", so the
-number of restaurants is fixed while their customers grow with the corpus.
-
-Seating is sampled by Gibbs sweeps.  Within a sweep the customers of one word leave
-a restaurant and are seated again, given everybody else.  Words are spread over the
-cluster; tasks share only the number of tables of each restaurant, renewed in every
-round.  Probabilities are averaged over the samples of the last round.
-
-Scoring looks up frequent words in a table of fixed size that every task has, and
+Every word is a context, and every context is a restaurant: its customers are the
+words seen right after it, its tables send one customer each to the parent
+restaurant, which all contexts share and which falls back on a uniform guess over
+the vocabulary.  Pairs of words, contexts and words are rows of tables, so the
+number of restaurants grows with the corpus.
+
+Seating is sampled by Gibbs sweeps.  In each round the customers of every pair are
+seated again, given the tables of its context and the parent's probability of its
+word as the round before left them.  A pair seen once always has one table and is
+only counted.  Table counts are averaged over the samples of the last round.
+
+Scoring looks up frequent pairs in a table of fixed size that every task has, and
 joins only the rarer ones, none of which is frequent enough to crowd a task.
 """
 
@@ -22,18 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.common import WordHashes, stored
-
-#: Word numbers are 58-bit hashes with six zero bits, where the number of a context fits.
-_CONTEXTS = 64
-_WORD = np.uint64(0xFFFFFFFFFFFFFFC0)
+from paymart.llm.common import WordHashes, mixed, stored
 
 
 def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a row, each text followed by an end token, and where each text starts."""
+    """Word hashes of all texts in a row, each text followed by an end token, and where each text starts."""
     end = hashes[b""]
     parts = []
     for text in texts:
@@ -41,18 +37,16 @@ def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray,
         words.append(b"")
         parts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
     starts = np.cumsum([0] + [len(p) for p in parts])[:-1]
-    return np.concatenate([np.array([end], np.uint64), *parts]) & _WORD, starts
+    return np.concatenate([np.array([end], np.uint64), *parts]), starts
 
 
-def _in_context(tokens: np.ndarray, leading: np.ndarray) -> np.ndarray:
-    """Each token but the first, with its context in the low bits: 0 for any other word, i + 1 for leading[i]."""
-    before = tokens[:-1]
-    at = np.minimum(np.searchsorted(leading, before), len(leading) - 1)
-    return tokens[1:] | np.where(leading[at] == before, at + 1, 0).astype(np.uint64)
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each context and word."""
+    return mixed(mixed(context) ^ word)
 
 
-def _counts(texts: DataFrame, leading: np.ndarray | None) -> DataFrame:
-    """(key, n): tokens in context, or frequent words alone if there are no contexts yet."""
+def _pairs(texts: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows each context."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -60,14 +54,15 @@ def _counts(texts: DataFrame, leading: np.ndarray | None) -> DataFrame:
             if not batch.num_rows:
                 continue
             tokens, _ = _tokens(batch.column(0).cast(pa.binary()).to_pylist(), hashes)
-            keys, n = np.unique(tokens[1:] if leading is None else _in_context(tokens, leading), return_counts=True)
-            if leading is None:
-                # No word rarer than this in every batch can be among the most frequent few.
-                often = n * 20_000 >= len(tokens)
-                keys, n = keys[often], n[often]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
+            context, word = tokens[:-1], tokens[1:]
+            _, first, n = np.unique(_pair(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n.astype(np.int64))],
+                names=["context", "word", "n"],
+            )
 
-    return texts.select("text").mapInArrow(read, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(read, "context bigint, word bigint, n bigint")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, openness: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -88,189 +83,182 @@ def seat(customers: np.ndarray, openness: np.ndarray, discount: float, rng: np.r
     return tables
 
 
+def _seated(rows: DataFrame, discount: float, sweeps: int, seed: int) -> DataFrame:
+    """rows with their tables, the mean of `sweeps` samples; the last columns are customers and openness."""
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rng = np.random.default_rng([seed, int(batch.column(0)[0].as_py()) & 0xFFFFFFFF, batch.num_rows])
+            customers, openness = (batch.column(k).to_numpy() for k in (-2, -1))
+            # A mean of samples may fall between two whole numbers of customers.
+            whole = np.rint(customers).astype(np.int64)
+            tables = sum(seat(whole, openness, discount, rng) for _ in range(sweeps)) / sweeps
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(np.minimum(tables, customers).astype(float))], names=[*names[:-1], "tables"]
+            )
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(run, f"{kept}, tables double")
+
+
 @dataclass
-class Restaurants:
-    """Numbers that all tasks share: of each context, and of the parent of all."""
+class Model:
+    """pairs has (context, word, n, tables), contexts (context, customers, tables), words (word, c, sent, tables).
 
-    customers: np.ndarray
-    tables: np.ndarray
-    root_tables: float
-    words: int
+    sent counts a word's customers in the parent restaurant.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+    tokens: int
+    known: int
     discount: float
     root_discount: float
+    sent: float = 0.0
+    root_tables: float = 0.0
     strength: float = 1.0
 
-    def guess(self) -> float:
-        return 1.0 / (self.words + 1)
-
     def new_word(self) -> float:
-        """What the parent gives every word beside its own customers, who number self.tables.sum() in all."""
-        return (self.strength + self.root_discount * self.root_tables) * self.guess()
-
-    def parent(self, own):
-        """The parent's probability of a word, from its customers less the root's discounts."""
-        return (own + self.new_word()) / (self.strength + float(self.tables.sum()))
-
-    def sweep(self, word: np.ndarray, context: np.ndarray, customers: np.ndarray, parent: np.ndarray, rng) -> tuple:
-        """Seats every word again: tables by cell, the root's tables by word, and the words' own part in the parent."""
-        openness = (self.strength + self.discount * self.tables[context]) * parent[word]
-        tables = seat(customers, openness, self.discount, rng)
-        sent = np.bincount(word, tables, len(parent)).astype(np.int64)
-        root = seat(sent, np.full(len(sent), self.new_word()), self.root_discount, rng)
-        return tables, root, sent - self.root_discount * root
-
-
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word place, context and customers of each cell in rows (word, c, contexts, customers)."""
-    lists = batch.column(2)
-    sizes = np.diff(lists.offsets.to_numpy())
-    return (
-        np.repeat(np.arange(batch.num_rows), sizes),
-        lists.flatten().to_numpy().astype(np.int64), batch.column(3).flatten().to_numpy().astype(np.int64),
-    )
+        """What the parent gives every word beside its own customers."""
+        return (self.strength + self.root_discount * self.root_tables) / (self.known + 1)
 
+    def parent(self) -> Column:
+        """The parent's probability of a word, known or not."""
+        own = F.coalesce(F.col("sent") - self.root_discount * F.col("words.tables"), F.lit(0.0))
+        return (own + self.new_word()) / (self.strength + self.sent)
 
-def _sampled(words: DataFrame, shared: Restaurants, sweeps: int, seed: int, keep: bool) -> DataFrame:
-    """Runs Gibbs sweeps over all words; returns table counts by context, or with keep the averaged model by word."""
+    def openness(self) -> Column:
+        """Customers that a context would send on for a new table, were they all of one word."""
+        return self.strength + self.discount * F.coalesce(F.col("contexts.tables"), F.lit(0.0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rng = np.random.default_rng([seed, int(batch.column(0)[0].as_py()) & 0xFFFFFFFF])
-            word, context, customers = _cells(batch)
-            parent = np.bincount(word, np.minimum(customers, 1), batch.num_rows) / max(1.0, shared.tables.sum())
-            excess, mean = np.zeros(len(word)), np.zeros(batch.num_rows)
-            for k in range(sweeps + 1):
-                tables, root, own = shared.sweep(word, context, customers, parent, rng)
-                parent = shared.parent(own)
-                if k:  # the first sweep only leaves the starting state
-                    excess += (customers - shared.discount * tables) / sweeps
-                    mean += own / sweeps
-            if keep:
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0), batch.column(1), pa.array(mean), batch.column(2),
-                    pa.ListArray.from_arrays(pa.array(batch.column(2).offsets.to_numpy() - batch.column(2).offsets[0].as_py(), pa.int32()), pa.array(excess)),
-                ], names=["word", "c", "own", "contexts", "excess"])
-            else:
-                sums = np.append(np.bincount(context, tables, _CONTEXTS), root.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CONTEXTS + 1)), pa.array(sums)], names=["context", "tables"])
+    def size(self) -> Column:
+        return self.strength + F.coalesce("customers", F.lit(0))
 
-    if keep:
-        return words.mapInArrow(run, "word bigint, c bigint, own double, contexts array<bigint>, excess array<double>")
-    return words.mapInArrow(run, "context bigint, tables double").groupBy("context").agg(F.sum("tables").alias("tables"))
+    def base(self) -> Column:
+        """log10 of a word's smoothed share of all tokens."""
+        return F.log10((F.coalesce("c", F.lit(0)) + 0.5) / (self.tokens + 0.5 * (self.known + 1)))
 
+    def placed(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """pairs beside the rows of their context and word."""
+        return pairs.alias("pairs").join(self.contexts.alias("contexts"), "context", how).join(self.words.alias("words"), "word", how)
 
-@dataclass
-class Model:
-    leading: np.ndarray  # words that are contexts, sorted
-    shared: Restaurants
-    tokens: int
-    words: DataFrame  # word, c, own, contexts, excess
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        """(context, word, score, base) of rows like self.pairs."""
+        own = F.col("n") - self.discount * F.col("pairs.tables")
+        chance = (own + self.openness() * self.parent()) / self.size()
+        return self.placed(pairs).select("context", "word", F.log10(chance).alias("score"), self.base().alias("base"))
 
 
 def fit(texts: DataFrame, rounds: int = 4, sweeps: int = 3, seed: int = 0) -> Model:
     """Learns from all rows of texts (text); null texts count as empty.  An empty table gives a uniform model."""
-    often = _counts(texts, None).orderBy(F.desc("n"), "key").limit(_CONTEXTS - 1).collect()
-    leading = np.sort(np.array([r.key for r in often] or [0], np.int64).view(np.uint64))
-    key = F.col("key")
-    cells = _counts(texts, leading).select(
-        key.bitwiseAND(F.lit(~(_CONTEXTS - 1))).alias("word"), key.bitwiseAND(F.lit(_CONTEXTS - 1)).alias("context"), "n"
-    )
-    # A word has at most one cell for each context.
-    cell = F.sort_array(F.collect_list(F.struct("context", "n")))
-    words = cells.groupBy("word").agg(F.sum("n").alias("c"), cell.alias("cells"))
-    words = stored(words.select("word", "c", F.col("cells.context").alias("contexts"), F.col("cells.n").alias("customers")), "words")
-    known, tokens, once, twice = words.agg(
-        F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)
-    ).first()
-    sums = words.select(F.explode(F.arrays_zip("contexts", "customers")).alias("x")).groupBy(F.col("x.contexts").alias("u")).agg(
-        F.sum("x.customers").alias("n"), F.count(F.lit(1)).alias("dishes"),
-        F.count_if(F.col("x.customers") == 1).alias("once"), F.count_if(F.col("x.customers") == 2).alias("twice"),
-    ).collect()
-    customers, tables = np.zeros(_CONTEXTS), np.zeros(_CONTEXTS)
-    for r in sums:
-        customers[r.u], tables[r.u] = r.n, r.dishes
+    pairs = stored(_pairs(texts), "pairs")
+    once, dishes = F.count_if(F.col("n") == 1).alias("once"), F.count(F.lit(1)).cast("double")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), once, dishes.alias("tables")), "contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("c"), once, dishes.alias("sent")).withColumn("tables", F.lit(1.0)), "words")
     # The discount that fits how many dishes have one customer and two.
     fitted = lambda a, b: min(0.95, max(0.05, a / (a + 2 * b))) if a + b else 0.5
-    shared = Restaurants(
-        customers, tables, float(known), known, fitted(sum(r.once for r in sums), sum(r.twice for r in sums)), fitted(once, twice)
+    ones_and_twos = lambda rows, n: rows.agg(F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)).first()
+    known, tokens, sent = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum("sent"), F.lit(0.0))).first()
+    model = Model(
+        pairs, contexts, words, tokens, known, fitted(*ones_and_twos(pairs, "n")), fitted(*ones_and_twos(words, "sent")), sent, float(known)
     )
-    for k in range(rounds):
-        seats = {r.context: r.tables for r in _sampled(words, shared, 1, seed + k, False).collect()}
-        shared.tables = np.array([seats.get(u, 0.0) for u in range(_CONTEXTS)])
-        shared.root_tables = seats.get(_CONTEXTS, 0.0)
-    model = stored(_sampled(words, shared, sweeps, seed + rounds, True), "model")
-    # Table counts of the averaged samples, with which all probabilities after a context add up to 1.
-    for r in model.select(F.explode(F.arrays_zip("contexts", "excess")).alias("x")).groupBy(F.col("x.contexts").alias("u")).agg(
-        F.sum("x.excess").alias("excess")
-    ).collect():
-        shared.tables[r.u] = (customers[r.u] - r.excess) / shared.discount
-    own = model.agg(F.coalesce(F.sum("own"), F.lit(0.0))).first()[0]
-    shared.root_tables = (float(shared.tables.sum()) - own) / shared.root_discount
-    return Model(leading, shared, tokens, model)
-
-
-def scores(docs: DataFrame, model: Model, frequent: int = 65_536) -> DataFrame:
+    # Contexts without a pair seen twice, and words seen once, keep the tables they have.
+    settled = [contexts.where("tables = once").select("context", "customers", "tables"), words.where("c = 1").select("word", "c", "sent", "tables")]
+    contexts, words = contexts.where("tables > once"), words.where("c > 1")
+    model.contexts, model.words = contexts, words
+    single = known - words.count()
+    for k in range(rounds + 1):
+        last = k == rounds
+        cells = model.placed(pairs.where("n > 1")).select("context", "word", "n", (model.openness() * model.parent()).alias("openness"))
+        cells = _seated(cells, model.discount, sweeps if last else 1, seed + k)
+        cells = stored(cells, "seated") if last else cells
+        # Each table counts for its context and for its word.
+        sides = F.explode(F.array(F.struct(F.lit(True).alias("ahead"), F.col("context").alias("key")), F.struct(F.lit(False).alias("ahead"), F.col("word").alias("key"))))
+        sums = cells.select(sides.alias("side"), "tables").groupBy("side.ahead", "side.key").agg(F.sum("tables").alias("more"))
+        sums = stored(sums, "tables")
+        total = F.col("once") + F.coalesce("more", F.lit(0.0))
+        of = lambda ahead, name: sums.where(F.col("ahead") == ahead).select(F.col("key").alias(name), "more")
+        model.contexts = stored(contexts.join(of(True, "context"), "context", "left").select("context", "customers", total.alias("tables")), "contexts")
+        roots = words.join(of(False, "word"), "word", "left").select("word", "c", total.alias("sent"), F.lit(model.new_word()).alias("openness"))
+        model.words = stored(_seated(roots, model.root_discount, sweeps if last else 1, seed + k), "words")
+        model.sent, model.root_tables = (
+            single + x for x in model.words.agg(F.coalesce(F.sum("sent"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        )
+    model.contexts = settled[0].unionByName(model.contexts)
+    model.words = settled[1].unionByName(model.words)
+    model.pairs = pairs.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(cells)
+    return model
+
+
+def scores(docs: DataFrame, model: Model, frequent: int = 1_000_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for each row of docs.
 
     score is the log10 probability of the words and an end token under the
     model, base_score that of a smoothed count of single words.  A null or empty
     text is its end token alone.
     """
-    shared = model.shared
-    low = (shared.strength + shared.discount * shared.tables) / (shared.strength + shared.customers)
-    size = shared.strength + shared.customers
-    total = model.tokens + 0.5 * (shared.words + 1)
-    top = model.words.orderBy(F.desc("c"), "word").limit(frequent).toArrow().combine_chunks()
-    top = top.take(pa.array(np.argsort(top.column("word").to_numpy().view(np.uint64), kind="stable")))
-    names = top.column("word").to_numpy().view(np.uint64)
-    table = np.outer(shared.parent(top.column("own").to_numpy()), low)
-    for i, (us, xs) in enumerate(zip(top.column("contexts").to_pylist(), top.column("excess").to_pylist())):
-        table[i, us] += np.array(xs) / size[us]
-    tables = docs.sparkSession.sparkContext.broadcast(
-        (names, np.log10(table).astype(np.float32), np.log10((top.column("c").to_numpy() + 0.5) / total))
-    )
-    leading = model.leading
+    # Pairs seen more often than `least`, at most `frequent` of them.
+    least, room = 0, frequent
+    for r in model.pairs.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        room -= r["count"]
+        if room < 0:
+            least = r.n
+            break
+    top = model.scored(model.pairs.where(F.col("n") > least)).toArrow().combine_chunks()
+    column = lambda name: top.column(name).to_numpy()
+    names = _pair(column("context").view(np.uint64), column("word").view(np.uint64))
+    order = np.argsort(names)
+    tables = docs.sparkSession.sparkContext.broadcast((names[order], column("score")[order], column("base")[order]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, table, base = tables.value
+        names, full, base = tables.value
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 tokens, starts = _tokens(part.column(2).cast(pa.binary()).to_pylist(), hashes)
-                keys = _in_context(tokens, leading)
-                words, context = keys & _WORD, (keys & ~_WORD).astype(np.int64)
-                spot = np.minimum(np.searchsorted(names, words), max(0, len(names) - 1))
-                here = names[spot] == words if len(names) else np.zeros(len(words), bool)
-                sums = lambda x: np.add.reduceat(np.where(here, x, 0.0), starts)
-                rest = np.concatenate([[0], np.cumsum(np.add.reduceat((~here).astype(np.int64), starts))])
+                context, word = tokens[:-1], tokens[1:]
+                pairs = _pair(context, word)
+                spot = np.minimum(np.searchsorted(names, pairs), max(0, len(names) - 1))
+                here = names[spot] == pairs if len(names) else np.zeros(len(pairs), bool)
+                sums = lambda x: np.add.reduceat(np.where(here, x[spot], 0.0) if len(names) else np.zeros(len(pairs)), starts)
+                rest = pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat((~here).astype(np.int64), starts))]), pa.int32())
+                listed = lambda x: pa.ListArray.from_arrays(rest, pa.array(x[~here].view(np.int64)))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array(np.diff(np.append(starts, len(keys)))), pa.array(np.add.reduceat(here.astype(np.int64), starts)),
-                    pa.array(sums(base[spot]) if len(names) else np.zeros(len(starts))),
-                    pa.array(sums(table[spot, context].astype(float)) if len(names) else np.zeros(len(starts))),
-                    pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(keys[~here].view(np.int64))),
-                ], names=["row", "doc_id", "n_tokens", "known", "base", "full", "rare"])
+                    part.column(0), part.column(1), pa.array(np.diff(np.append(starts, len(pairs)))),
+                    pa.array(np.add.reduceat(here.astype(np.int64), starts)), pa.array(sums(base)), pa.array(sums(full)),
+                    listed(context), listed(word),
+                ], names=["row", "doc_id", "n_tokens", "known", "base", "score", "contexts", "words"])
 
     # Rows get numbers of their own, so that repeated ids stay apart.
     found = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            read, "row bigint, doc_id bigint, n_tokens bigint, known bigint, base double, full double, rare array<bigint>"
-        ), "frequent-words",
+            read, "row bigint, doc_id bigint, n_tokens bigint, known bigint, base double, score double, contexts array<bigint>, words array<bigint>"
+        ), "frequent-pairs",
+    )
+    rare = found.select("row", F.explode(F.arrays_zip("contexts", "words")).alias("x")).select(
+        "row", F.col("x.contexts").alias("context"), F.col("x.words").alias("word")
+    )
+    # Pairs that the model knows are summed by row; others keep their words, whose own rows tell their chance.
+    new = lambda name: F.when(F.col("score").isNull(), F.col(name)).alias(name)
+    met = rare.join(model.scored(model.pairs.where(F.col("n") <= least)), ["context", "word"], "left").groupBy("row", new("context"), new("word")).agg(
+        F.count(F.lit(1)).alias("times"), F.sum("base").alias("base"), F.sum("score").alias("score")
     )
-    of_context = lambda values: F.element_at(F.array(*map(F.lit, values.tolist())), F.col("context").cast("int") + 1)
-    rare = found.select("row", F.explode("rare").alias("key")).select(
-        "row", F.col("key").bitwiseAND(F.lit(~(_CONTEXTS - 1))).alias("word"), F.col("key").bitwiseAND(F.lit(_CONTEXTS - 1)).alias("context")
+    met = stored(met, "rare-pairs")
+    chance = model.openness() / model.size() * model.parent()
+    unseen = model.placed(met.where("word IS NOT NULL").select("row", "context", "word", "times"), "left").select(
+        "row", F.when(F.col("c").isNotNull(), F.col("times")).otherwise(0).alias("times"),
+        (F.col("times") * model.base()).alias("base"), (F.col("times") * F.log10(chance)).alias("score"),
     )
-    own = F.coalesce(F.element_at(F.map_from_arrays("contexts", "excess"), F.col("context")), F.lit(0.0))
-    chance = own / of_context(size) + shared.parent(F.coalesce("own", F.lit(0.0))) * of_context(low)
-    count = F.coalesce("c", F.lit(0))
-    rest = rare.join(model.words, "word", "left").groupBy("row").agg(
-        F.count("c").alias("_known"), F.sum(F.log10((count + 0.5) / total)).alias("_base"), F.sum(F.log10(chance)).alias("_full")
+    rest = met.where("word IS NULL").select("row", "times", "base", "score").unionByName(unseen).groupBy("row").agg(
+        F.sum("times").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return found.drop("rare").join(rest, "row", "left").select(
+    return found.drop("contexts", "words").join(rest, "row", "left").select(
         "doc_id", "n_tokens", plus("known", "_known").alias("n_known"),
-        plus("base", "_base").alias("base_score"), plus("full", "_full").alias("score"),
+        plus("base", "_base").alias("base_score"), plus("score", "_score").alias("score"),
     )

@@ -1,0 +1,41 @@
+"""The language model on small made-up texts."""
+
+from pyspark.sql import functions as F
+
+from paymart.llm import language_model
+
+
+def test_every_preceding_word_is_a_context(spark):
+    # Made-up texts: each of 200 words is always followed by a partner of its own.
+    texts = [(i, f"left{i} right{i} " * 3) for i in range(200)]
+    model = language_model.fit(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    assert model.contexts.count() == 401  # the end of a text is a context too
+    asked = [(2 * i + k, f"left{i} right{(i + k) % 200}") for i in range(200) for k in (0, 1)]
+    docs = spark.createDataFrame(asked, "doc_id bigint, text string")
+    for frequent in (0, 50, 1_000_000):
+        got = {r.doc_id: r for r in language_model.scores(docs, model, frequent).collect()}
+        assert len(got) == 400 and all(r.n_tokens == r.n_known == 3 for r in got.values())
+        assert all(got[2 * i].score > got[2 * i + 1].score + 1 for i in range(200))
+
+
+def test_chances_after_a_context_add_up_to_one(spark):
+    # Made-up text; "zzz" stands for all words that the model does not know.
+    texts = spark.createDataFrame([("a b a c a b b c d a b a b",), (None,), ("d d a b",)], "text string")
+    model = language_model.fit(texts)
+    words = ["a", "b", "c", "d", "zzz"]
+    docs = spark.createDataFrame([(i, f"{w}") for i, w in enumerate(words)] + [(9, "")], "doc_id bigint, text string")
+    for context in ("a", "d"):
+        key = language_model._tokens([context.encode()], language_model.WordHashes())[0][1:2].view("int64")[0]
+        hashes = language_model._tokens([" ".join(words).encode()], language_model.WordHashes())[0][1:].view("int64")
+        asked = spark.createDataFrame([(int(key), int(w)) for w in hashes], "context bigint, word bigint")
+        seen = model.scored(model.pairs.where(F.col("context") == int(key)))
+        chance = F.log10(model.openness() / model.size() * model.parent())
+        unseen = model.placed(asked.join(seen, ["context", "word"], "left_anti"), "left").select(chance.alias("score"))
+        assert abs(sum(10**r.score for r in seen.select("score").unionByName(unseen).collect()) - 1) < 1e-9
+    assert all(r.score < 0 for r in language_model.scores(docs, model).collect())
+
+
+def test_a_model_without_texts_is_uniform(spark):
+    model = language_model.fit(spark.createDataFrame([], "text string"))
+    docs = spark.createDataFrame([(1, "any word"), (2, None)], "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.score) for r in language_model.scores(docs, model).collect()} == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}
