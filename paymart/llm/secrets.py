@@ -28,8 +28,13 @@ _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A line break with the blanks around it, as it is or escaped as in JSON, even more than once.
+_BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)"
 #: Base64 lines, and the further lines of the same block.
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: They may follow an escaped line break, whose letter is none of theirs.
+_BASE64 = re.compile(rf"(?:(?<=\\)[nr])?([A-Za-z0-9+/]{{32,}}(?:{_BREAK}[A-Za-z0-9+/]+)*)={{0,2}}")
+_BREAKS = re.compile(_BREAK)
+_HEX_KEY = re.compile(r"[0-9A-Fa-f]{32,}")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -84,25 +89,40 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _der_characters(head: str) -> int:
+    """Base64 characters of the DER element that starts with these eight."""
+    data = _decoded(head)
+    if len(data) < 6:
+        return 0
+    width = max(0, data[1] - 0x80)
+    size = int.from_bytes(data[2 : 2 + width], "big") if width else data[1]
+    return -(-(2 + width + size) * 8 // 6) if width <= 4 else 0
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _BASE64.finditer(text):
-        plain = m[0].replace("\r", "").replace("\n", "")
-        data = _decoded(plain.rstrip("=") + "=" * (-len(plain.rstrip("=")) % 4))
-        if not data:
-            data = _decoded(plain.rstrip("="))
-        size = der_key_length(data)
-        if size:
-            # Text after the key may look like more lines of it: end at the key's own last character.
-            need, at = -(-size * 8 // 6), m.start()
-            while need and at < m.end():
-                need -= text[at] not in "\r\n"
-                at += 1
-            while at < m.end() and text[at] == "=":
-                at += 1
-            yield m.start(), at, "der_key"
-        elif data.startswith(_OPENSSH):
-            yield m.start(), m.end(), "openssh_key"
-    for m in _HEX.finditer(text):
+        # Where each line starts and ends; other text may stand in the lines around a key.
+        breaks = [b.span() for b in _BREAKS.finditer(text, *m.span(1))]
+        lines = list(zip([m.start(1), *(b for _, b in breaks)], [*(a for a, _ in breaks), m.end(1)]))
+        plain, at, done = "".join(text[a:b] for a, b in lines), 0, 0
+        for i, (start, end) in enumerate(lines):
+            if at >= done and end - start >= 32:
+                need = _der_characters(plain[at : at + 8]) if text[start] == "M" else 0
+                if need and at + need <= len(plain) and der_key_length(_decoded(plain[at : at + need] + "A" * (-need % 4))):
+                    done, left = at + need, need
+                    for a, b in lines[i:]:
+                        if left <= b - a:
+                            break
+                        left -= b - a
+                    last = a + left
+                    while last < m.end() and text[last] == "=":
+                        last += 1
+                    yield start, last, "der_key"
+                elif _decoded(plain[at : at + 20]).startswith(_OPENSSH):
+                    done = len(plain)
+                    yield start, m.end(), "openssh_key"
+            at += end - start
+    for m in _HEX_KEY.finditer(text):
         if der_key_length(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             yield *m.span(), "der_key"
 
