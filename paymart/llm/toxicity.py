@@ -1,11 +1,10 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
 A bounded sample of labelled documents is turned into TF-IDF vectors over the
-words and word beginnings that go with the toxic label.  The examples lie in an
-inverted index whose postings are cut into blocks; for each term a block keeps
-the largest weight in it.  For a text, these maxima bound the cosine that any
-example of a block can reach, so blocks are read in order of their bound until
-no further block can hold a nearer example: the neighbours found are exact.
+words and word beginnings in it, of either label; terms that tell the labels apart
+weigh more.  Terms that many examples have are rows of a matrix, all others lie in
+an inverted index.  Together they give a text's cosine with every example, so the
+neighbours found are exact.
 
 Neighbours vote with weights that grow as their distance shrinks.  The votes of
 the examples themselves, each left out of its own vote, calibrate the share of
@@ -14,8 +13,8 @@ toxic votes into a probability.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from paymart.llm.common import slices, spread, stored
 
 _EDGES = " \t.,;:!?\"'()[]{}*#%&$-_"
-_BLOCK = 64
 
 
 def features(word: bytes) -> tuple[int, ...]:
@@ -37,12 +35,12 @@ def features(word: bytes) -> tuple[int, ...]:
 
 
 class _WordFeatures(dict):
-    """word -> its features among `known`, or all; remembers up to `limit` words."""
+    """word -> its features, as term numbers of `known` if given; remembers up to `limit` words."""
 
     limit = 200_000
 
-    def __init__(self, known: dict[int, int] | None = None):
-        self.known = known
+    def __init__(self, known: np.ndarray | None = None):
+        self.known = None if known is None else dict(zip(known.tolist(), range(len(known))))
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         found = features(word)
@@ -52,96 +50,109 @@ class _WordFeatures(dict):
             self[word] = found
         return found
 
-    def count(self, text: bytes | None) -> Counter:
-        return Counter(f for fs in filter(None, map(self.__getitem__, (text or b"").split())) for f in fs)
+    def count(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct features of a text in order, and how often each occurs."""
+        found = np.fromiter(chain.from_iterable(map(self.__getitem__, (text or b"").split())), np.int64)
+        return np.unique(found, return_counts=True)
 
 
 class Neighbours:
-    """Block-max inverted index over labelled TF-IDF vectors, with calibrated votes."""
-
-    def __init__(self, terms: list[int], idf: np.ndarray, examples: list[tuple[int, int, Counter]], k: int = 15):
-        """examples: (id, label 0 or 1, counts by term number)."""
-        self.known = {t: i for i, t in enumerate(terms)}
-        self.idf, self.k = idf, k
-        vectors = [(i, y, *self.vector(c)) for i, y, c in examples]
-        self.plain = [y for _, y, t, _ in vectors if not len(t)]
-        # Examples with the same leading term lie together, which keeps the bounds of other blocks low.
-        vectors = sorted((v for v in vectors if len(v[2])), key=lambda v: (int(v[2][v[3].argmax()]), -float(v[3].max())))
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.labels = np.array([v[1] for v in vectors], float)
-        blocks = max(1, -(-len(vectors) // _BLOCK))
-        term = np.concatenate([v[2] for v in vectors]) if vectors else np.empty(0, np.int64)
-        weight = np.concatenate([v[3] for v in vectors]) if vectors else np.empty(0)
-        at = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        order = np.lexsort((at, term))
-        self.at, self.weight = at[order], weight[order]
-        cell = term[order] * blocks + self.at // _BLOCK
-        self.start = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-        self.highest = np.zeros((len(terms), blocks), np.float32)
-        np.maximum.at(self.highest.reshape(-1), cell, np.nextafter(self.weight.astype(np.float32), np.float32(2)))
+    """Index over labelled TF-IDF vectors of all their terms, with calibrated votes."""
+
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int = 15, common: int = 2048):
+        """examples: (id, label 0 or 1, features in order, their counts)."""
+        self.k, n = k, len(examples)
+        self.ids = np.array([e[0] for e in examples], np.int64)
+        self.labels = np.array([e[1] for e in examples], float)
+        sizes = np.array([len(e[2]) for e in examples], np.int64)
+        listed = np.concatenate([np.empty(0, np.int64), *(e[2] for e in examples)])
+        self.known, term = np.unique(listed, return_inverse=True)
+        at = np.repeat(np.arange(n, dtype=np.int32), sizes)
+        df = np.bincount(term, minlength=len(self.known))
+        hits = np.bincount(term, self.labels[at], len(self.known))
+        # How many standard errors a term's share of label 1 lies off the share of all examples.
+        share = (self.labels.sum() + 0.5) / (n + 1)
+        tells = np.abs(hits - df * share) / np.sqrt(df * share * (1 - share))
+        self.weights = ((np.log((1 + n) / (1 + df)) + 1) * (1 + tells)).astype(np.float32)
+        ends = np.cumsum(sizes)
+        weight = np.concatenate([np.empty(0, np.float32), *(
+            self.vector(term[b - s : b], e[3]) for e, s, b in zip(examples, sizes, ends)
+        )])
+        # Terms of many examples are rows of a matrix, others lists of places and weights.
+        often = np.argsort(-df, kind="stable")[:common]
+        self.row = np.full(len(self.known), -1, np.int32)
+        self.row[often] = np.arange(len(often))
+        self.matrix = np.zeros((len(often), n), np.float32)
+        dense = self.row[term] >= 0
+        self.matrix[self.row[term[dense]], at[dense]] = weight[dense]
+        order = np.argsort(term[~dense], kind="stable")
+        self.at, self.weight = at[~dense][order], weight[~dense][order]
+        self.start = np.searchsorted(term[~dense][order], np.arange(len(self.known) + 1))
         self.slope, self.shift = 1.0, 0.0
-        self._calibrate(vectors)
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of unit length."""
-        terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms] if len(terms) else np.empty(0)
-        return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k examples with the highest cosine above 0; place `skip` is left out."""
-        bound = weights @ self.highest[terms]
-        places, cosines, floor = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= floor:
-                break
-            sums = np.zeros(_BLOCK)
-            for t, w in zip(terms, weights):
-                cell = t * self.highest.shape[1] + block
-                a, b = self.start[cell], self.start[cell + 1]
-                sums[self.at[a:b] - block * _BLOCK] += w * self.weight[a:b]
-            found = np.flatnonzero(sums > floor)
-            found = found[found + block * _BLOCK != skip]
-            places = np.concatenate([places, found + block * _BLOCK])
-            cosines = np.concatenate([cosines, sums[found]])
-            if len(places) > self.k:
-                best = np.argsort(-cosines, kind="stable")[: self.k]
-                places, cosines = places[best], cosines[best]
-            if len(places) == self.k:
-                floor = cosines.min()
-        return places, cosines
-
-    def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic votes as log odds; a vote weighs its cosine over its distance."""
-        weight = cosines / (0.1 + np.maximum(0, 1 - cosines))
-        toxic = float(weight @ self.labels[places])
-        return float(np.log((toxic + 0.05) / (weight.sum() - toxic + 0.05)))
-
-    def _calibrate(self, vectors: list) -> None:
+        self._calibrate([(term[b - s : b], e[3]) for e, s, b in zip(examples, sizes, ends)], sizes)
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of unit length."""
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        return (weights / (np.sqrt((weights**2).sum()) or 1.0)).astype(np.float32)
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each text (terms, counts) with every example."""
+        shared = np.zeros((len(texts), len(self.matrix)), np.float32)
+        sums = np.zeros((len(texts), len(self.ids)), np.float32)
+        for i, (terms, counts) in enumerate(texts):
+            weights, row = self.vector(terms, counts), self.row[terms]
+            shared[i, row[row >= 0]] = weights[row >= 0]
+            terms, weights = terms[row < 0], weights[row < 0]
+            sizes = self.start[terms + 1] - self.start[terms]
+            place = np.arange(sizes.sum()) + np.repeat(self.start[terms] - np.cumsum(sizes) + sizes, sizes)
+            if len(place):
+                sums[i] = np.bincount(self.at[place], self.weight[place] * np.repeat(weights, sizes), len(self.ids))
+        return sums + shared @ self.matrix
+
+    def _votes(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places and cosines of the k nearest examples of each text, nearest first, and log odds of their toxic votes.
+
+        A vote weighs its cosine over its distance.
+        """
+        k = min(self.k, cosines.shape[1])
+        places = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+        near = np.take_along_axis(cosines, places, 1)
+        order = np.lexsort((places, -near), axis=1)
+        places, near = np.take_along_axis(places, order, 1), np.take_along_axis(near, order, 1).astype(float)
+        weight = np.maximum(0, near) / (0.1 + np.maximum(0, 1 - near))
+        toxic = (weight * self.labels[places]).sum(1)
+        return places, near, np.log((toxic + 0.05) / (weight.sum(1) - toxic + 0.05))
+
+    def _calibrate(self, texts: list, sizes: np.ndarray) -> None:
         """Fits probability = logistic(slope * vote + shift) to the examples' own votes, by Newton's method."""
-        self.prior = (sum(self.plain) + 0.5) / (len(self.plain) + 1)
+        plain = self.labels[sizes == 0]
+        self.prior = (plain.sum() + 0.5) / (len(plain) + 1)
         if not len(self.labels) or self.labels.min() == self.labels.max():
             return
-        votes = np.array([self.vote(*self.nearest(t, w, skip=i)) for i, (_, _, t, w) in enumerate(vectors)])
-        x, fit = np.stack([votes, np.ones_like(votes)], 1), np.array([1.0, 0.0])
+        votes = []
+        for a in range(0, len(texts), 250):
+            cosines = self.cosines(texts[a : a + 250])
+            cosines[np.arange(len(cosines)), np.arange(a, a + len(cosines))] = 0
+            votes.append(self._votes(cosines)[2])
+        x, fit = np.stack([np.concatenate(votes), np.ones(len(texts))], 1), np.array([1.0, 0.0])
+        x, labels = x[sizes > 0], self.labels[sizes > 0]
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-            pull = x.T @ (self.labels - p) - 1e-2 * (fit - [1, 0])
+            pull = x.T @ (labels - p) - 1e-2 * (fit - [1, 0])
             fit = fit + np.linalg.solve((x.T * (p * (1 - p))) @ x + 1e-2 * np.eye(2), pull).clip(-1, 1)
         self.slope, self.shift = max(1e-3, float(fit[0])), float(fit[1])
 
-    def score(self, counts: Counter) -> tuple[float, list[int]]:
-        """Probability of label 1 and the ids of the nearest examples, nearest first."""
-        if not counts or not len(self.ids):
-            return self.prior, []
-        places, cosines = self.nearest(*self.vector(counts))
-        if not len(places):
-            return self.prior, []
-        z = self.slope * self.vote(places, cosines) + self.shift
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30)))), self.ids[places[np.argsort(-cosines, kind="stable")]].tolist()
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[list[int]]]:
+        """For each text the probability of label 1 and the ids of the nearest examples, nearest first."""
+        if not len(self.ids) or not texts:
+            return np.full(len(texts), self.prior), [[] for _ in texts]
+        places, near, votes = self._votes(self.cosines(texts))
+        chance = 1 / (1 + np.exp(-np.clip(self.slope * votes + self.shift, -30, 30)))
+        return np.where(near[:, 0] > 0, chance, self.prior), [self.ids[p[c > 0]].tolist() for p, c in zip(places, near)]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, eligible: Column | None = None, examples: int = 20_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, eligible: Column | None = None, examples: int = 4_000) -> DataFrame:
     """Up to `examples` documents with a toxic label, chosen by a hash of their id: doc_id, toxic, text."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     known = known.where(eligible) if eligible is not None else known
@@ -151,49 +162,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, eligible: Column | None
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
 
 
-def fit(sample: DataFrame, terms: int = 4096, least: int = 4, k: int = 15) -> Neighbours:
-    """Builds the index from rows (doc_id, toxic, text).
-
-    Its vocabulary is the `terms` features that occur in at least `least`
-    examples, mostly ones with label 1, and depend most on the label by a
-    chi-squared test with p < 1e-7.  Common words, which longer texts merely have
-    more of, don't crowd the vectors that way.
-    """
+def fit(sample: DataFrame, k: int = 15) -> Neighbours:
+    """Builds the index from rows (doc_id, toxic, text), whose number must be bounded."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordFeatures()
         for batch in slices(batches):
-            counts = [words.count(t) for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            found = [words.count(t) for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.int64())),
-                pa.array([list(c.values()) for c in counts], pa.list_(pa.int64())),
+                batch.column(0), batch.column(1), pa.array([f for f, _ in found], pa.list_(pa.int64())),
+                pa.array([n for _, n in found], pa.list_(pa.int64())),
             ], names=["doc_id", "toxic", "features", "counts"])
 
-    rows = stored(sample.mapInArrow(read, "doc_id bigint, toxic int, features array<bigint>, counts array<bigint>"), "examples")
-    n, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    each = rows.select("doc_id", "toxic", F.explode(F.arrays_zip("features", "counts")).alias("f")).select(
-        "doc_id", "toxic", F.col("f.features").alias("feature"), F.col("f.counts").alias("count")
-    )
-    seen = each.groupBy("feature").agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("hits")).where(F.col("df") >= least)
-    share = positive / n if n else 0.0
-    strength = (F.col("hits") - F.col("df") * share) ** 2 / (F.col("df") * max(share * (1 - share), 1e-9)) / (1 - F.col("df") / (n + 1))
-    top = seen.withColumn("strength", strength).where((F.col("strength") > 28.4) & (2 * F.col("hits") > F.col("df"))).orderBy(F.desc("strength"), "feature").limit(terms).collect()
-    number = {r.feature: i for i, r in enumerate(top)}
-    idf = np.array([np.log((1 + n) / (1 + r.df)) + 1 for r in top])
-    vectors: dict[int, Counter] = {}
-    kept = each.join(F.broadcast(each.sparkSession.createDataFrame([(f,) for f in number], "feature bigint")), "feature")
-    found = kept.select("doc_id", "feature", "count").toArrow()  # at most `examples` times the few vocabulary terms in each
-    for doc_id, feature, count in zip(*(found.column(k).to_numpy().tolist() for k in range(3))):
-        vectors.setdefault(doc_id, Counter())[number[feature]] += count
-    labels = rows.select("doc_id", "toxic").collect()
-    return Neighbours(list(number), idf, [(r.doc_id, r.toxic, vectors.get(r.doc_id, Counter())) for r in sorted(labels)], k)
+    rows = sample.mapInArrow(read, "doc_id bigint, toxic int, features array<bigint>, counts array<bigint>").toArrow()
+    ids, toxic, found, counts = (rows.column(i) for i in range(4))
+    examples = [(i.as_py(), y.as_py(), f.values.to_numpy(), n.values.to_numpy()) for i, y, f, n in zip(ids, toxic, found, counts)]
+    return Neighbours(sorted(examples, key=lambda e: e[:2]), k)
 
 
 def scores(docs: DataFrame, model: Neighbours) -> DataFrame:
     """(doc_id, score, evidence) for each row of docs, from its text alone.
 
     score is the probability of label 1; evidence lists the nearest examples.
-    Null and empty texts, and texts without any term of the index, get the share
+    Null and empty texts, and texts without any term of an example, get the share
     of label 1 among examples that are alike in that.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -202,9 +193,9 @@ def scores(docs: DataFrame, model: Neighbours) -> DataFrame:
         index = shared.value
         words = _WordFeatures(index.known)
         for batch in slices(batches):
-            found = [index.score(words.count(t)) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            chances, evidence = index.score([words.count(t) for t in batch.column(1).cast(pa.binary()).to_pylist()])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64())),
+                batch.column(0), pa.array(chances, pa.float64()), pa.array(evidence, pa.list_(pa.int64())),
             ], names=["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, score double, evidence array<bigint>")
@@ -219,6 +210,6 @@ def drop_toxic(docs: DataFrame, model: Neighbours, threshold: float = 0.5) -> Da
         words = _WordFeatures(index.known)
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            yield batch.filter(pa.array([index.score(words.count(t))[0] < threshold for t in texts], pa.bool_()))
+            yield batch.filter(pa.array(index.score([words.count(t) for t in texts])[0] < threshold))
 
     return docs.mapInArrow(keep, schema)
