@@ -127,7 +127,8 @@ class Neighbours:
     def _calibrate(self, texts: list, sizes: np.ndarray) -> None:
         """Fits probability = logistic(slope * vote + shift) to the examples' own votes, by Newton's method."""
         plain = self.labels[sizes == 0]
-        self.prior = (plain.sum() + 0.5) / (len(plain) + 1)
+        # The share among all examples counts as one more; without any, nothing speaks for label 1.
+        self.prior = float(plain.sum() + (self.labels.mean() if len(self.labels) else 0.0)) / (len(plain) + 1)
         if not len(self.labels) or self.labels.min() == self.labels.max():
             return
         votes = []

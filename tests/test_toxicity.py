@@ -1,5 +1,6 @@
 """Toxicity scores on small made-up texts."""
 
+import corpus_pipeline
 from paymart.llm import toxicity
 
 
@@ -21,3 +22,10 @@ def test_a_toxic_word_of_a_single_example_is_searched(spark):
     rows = [(i, 0, f"plain text number{i}") for i in range(30)] + [(30, 1, "vexmor")]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, toxic int, text string"))
     assert toxicity.scores(spark.createDataFrame([(1, "vexmor")], "doc_id bigint, text string"), model).first().evidence == [30]
+
+
+def test_nothing_is_dropped_without_labels(spark, tmp_path):
+    # Made-up documents, and a table of labels without rows.
+    docs = spark.createDataFrame([(1, "some words"), (2, ""), (3, None)], "doc_id bigint, text string")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).count() == 3
