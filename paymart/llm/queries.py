@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, repeats, secrets, sharding, toxicity
+from paymart.llm import (
+    exact_dedup, filter_audit, fingerprints, jaccard_join, language_model, main_text, mixing, packing, repeats, secrets, sharding,
+    toxicity, whitening,
+)
 from paymart.llm.common import documents, stored
 
 
@@ -104,3 +107,33 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.without_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest components of every complete embedding, each scaled to variance 1.
+
+    Entries are taken in steps of 1/1024 and as integers, so that sums are exact.
+    """
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("bigint") + 100_000)
+    found = whitening.whiten(whitening.usable_vectors(vectors).select("vec_id", steps.alias("steps")), "steps")
+    apart = F.zip_with("steps", F.lit(found.sums or [0]), lambda x, s: x * found.count - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    shares = F.lit(found.explained or [0.0])
+    return found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("bigint").alias("n"), "deviation", "whitened",
+        shares[F.col("place")].alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order that they can run in."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return filter_audit.audit(documents(spark, tables_dir), labels, F.col("source"))

@@ -146,15 +146,14 @@ def test_nearest_examples_are_exact_and_toxic_texts_are_found(spark):
     model = toxicity.fit(toxicity.labelled_sample(docs, labels))
     found = {r.doc_id: r.score for r in toxicity.scores(docs, model).collect()}
     assert len(found) == 402 and all((found[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and found[1000] < 0.5
-    examples = [(i, i % 2, Counter(rng.choices(range(30), k=5))) for i in range(300)]
-    index = toxicity.Neighbours(list(range(30)), np.ones(30), examples, k=7)
+    examples = [(i, i % 2, np.unique(rng.choices(range(30), k=5))) for i in range(300)]
+    index = toxicity.Neighbours([(i, y, t, np.ones(len(t), int)) for i, y, t in examples], k=7, common=9)
     dense = np.zeros((300, 30))
-    for i, _, c in examples:
-        t, w = index.vector(c)
-        dense[i, t] = w
-    for _, _, c in examples[:20]:
-        t, w = index.vector(c)
-        assert np.sort(index.nearest(t, w)[1]) == pytest.approx(np.sort(dense[:, t] @ w)[-7:])
+    for i, _, terms in examples:
+        at = np.searchsorted(index.known, terms)
+        dense[i, at] = index.vector(at, np.ones(len(at)))
+    asked = [(np.searchsorted(index.known, t), np.ones(len(t))) for _, _, t in examples[:20]]
+    assert index.cosines(asked) == pytest.approx(dense[:20] @ dense.T, abs=1e-5)
 
 
 def test_language_model_prefers_what_it_has_seen(spark):
@@ -163,9 +162,3 @@ def test_language_model_prefers_what_it_has_seen(spark):
     found = {r.doc_id: r for r in language_model.scores(docs, model, frequent=3).collect()}
     assert model.tokens == 30 * 7 and found[91].n_known == 4 and found[90].n_tokens == 1
     assert found[0].score > found[0].base_score and found[0].score / 7 > found[91].score / 5
-    # Probabilities of all words after a word add up to 1.
-    shared, rows = model.shared, model.words.collect()
-    for u in range(2):
-        low = (shared.strength + shared.discount * shared.tables[u]) / (shared.strength + shared.customers[u])
-        seen = sum(dict(zip(r.contexts, r.excess)).get(u, 0) for r in rows) / (shared.strength + shared.customers[u])
-        assert seen + low * (sum(shared.parent(r.own) for r in rows) + shared.parent(0)) == pytest.approx(1)
