@@ -8,7 +8,8 @@ that reads them and call it in every micro-batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,30 @@ class StreamStore:
         return f"{self.root}/stream/_checkpoints/{name}"
 
 
-def line_stream(spark: SparkSession, store_uri: str, name_contains: str = "transactions_batch",
+def file_stream(spark: SparkSession, store_uri: str, name_contains: str = "transactions_batch",
                 files_per_trigger: int = 8) -> DataFrame:
-    """(file, value) text lines of batch files in landing (modification time) order."""
+    """The paths of arriving batch files in landing (modification time) order; their content is not read."""
     return (
-        spark.readStream.format("text")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", f"*{name_contains}*")
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
         .load(store_uri)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
+        .select("path")
     )
 
 
+@contextmanager
+def _arrived_lines(files: DataFrame) -> Iterator[DataFrame]:
+    """The lines of a micro-batch's files, as the batch jobs read them, kept while the block runs."""
+    lines = csv_store.scan_csv_batches(files.sparkSession, [r["path"] for r in files.collect()]).persist()
+    try:
+        yield lines
+    finally:
+        lines.unpersist()
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows, replacing what an earlier run of the same batch wrote."""
     (
@@ -103,13 +115,12 @@ def ingest_batches(spark: SparkSession, store_uri: str, out: StreamStore, files_
     to a quarantine table with reasons."""
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        valid, rejected = B.split_lines(csv_store.bind_lines(df))
-        _write_batch(valid, out.table("transactions"), batch_id, ("business_date",))
-        _write_batch(rejected, out.table("quarantine"), batch_id)
-        df.unpersist()
+        with _arrived_lines(df) as lines:
+            valid, rejected = B.split_lines(lines)
+            _write_batch(valid, out.table("transactions"), batch_id, ("business_date",))
+            _write_batch(rejected, out.table("quarantine"), batch_id)
 
-    return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
+    return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("ingest"), available_now)
 
 
@@ -126,11 +137,10 @@ def maintain_mart(spark: SparkSession, store_uri: str, read_quotes: Callable[[],
     its valid lines touch over all lines seen so far, and upsert those keys."""
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        valid, _ = B.split_lines(csv_store.bind_lines(df))
-        _write_batch(valid, out.table("mart_lines"), batch_id, ("business_date",))
-        touched = L.eligible(valid).select("business_date", "currency_code").distinct().collect()
-        df.unpersist()
+        with _arrived_lines(df) as lines:
+            valid, _ = B.split_lines(lines)
+            _write_batch(valid, out.table("mart_lines"), batch_id, ("business_date",))
+            touched = L.eligible(valid).select("business_date", "currency_code").distinct().collect()
         if not touched:
             return
         days = sorted({r["business_date"] for r in touched})
@@ -142,7 +152,7 @@ def maintain_mart(spark: SparkSession, store_uri: str, read_quotes: Callable[[],
                                                                   "left_semi")
         mart_plans.upsert_mart(spark, out.staging, fresh)
 
-    return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
+    return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("mart"), available_now)
 
 
@@ -169,21 +179,21 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, read_quotes: Cal
     cutoff = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        lines = L.eligible(L.valid_lines(csv_store.bind_lines(df), keep=("batch_file",)))
-        conv = R.convert(lines, R.day_rates(read_quotes(), target)).join(_landing(read_listing()), "batch_file", "left")
-        hour = hour_start(F.col("transaction_dt"))
-        counted = F.col("landed").isNotNull() & (F.col("landed") <= hour + cutoff)
-        partial = conv.groupBy(hour.alias("hour_start"), "currency_code").agg(
-            F.count(F.when(counted, 1)).alias("lines"),
-            F.count(F.when(~counted, 1)).alias("dropped_lines"),
-            F.coalesce(F.sum(F.when(counted, F.col("converted_amount"))), F.lit(0).cast("decimal(38,5)")).alias("amount"),
-            F.max("landed").alias("landed"),
-        ).withColumn("hour_day", F.col("hour_start").cast("date"))
-        _write_batch(partial, partials_path, batch_id, ("hour_day",))
+        with _arrived_lines(df) as arrived:
+            lines = L.eligible(L.valid_lines(arrived, keep=("batch_file",)))
+            conv = R.convert(lines, R.day_rates(read_quotes(), target)).join(_landing(read_listing()), "batch_file", "left")
+            hour = hour_start(F.col("transaction_dt"))
+            counted = F.col("landed").isNotNull() & (F.col("landed") <= hour + cutoff)
+            amount = F.sum(F.when(counted, F.col("converted_amount")))
+            partial = conv.groupBy(hour.alias("hour_start"), "currency_code").agg(
+                F.count(F.when(counted, 1)).alias("lines"),
+                F.count(F.when(~counted, 1)).alias("dropped_lines"),
+                F.coalesce(amount, F.lit(0).cast("decimal(38,5)")).alias("amount"),
+                F.max("landed").alias("landed"),
+            ).withColumn("hour_day", F.col("hour_start").cast("date"))
+            _write_batch(partial, partials_path, batch_id, ("hour_day",))
         batch_now = spark.read.parquet(partials_path).where(F.col(BATCH_COLUMN) == batch_id).agg(
             F.max("landed")).first()[0]
-        df.unpersist()
         before = None
         if S.has_data(spark, clock_path):
             before = spark.read.parquet(clock_path).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("now")).first()[0]
@@ -201,7 +211,7 @@ def hourly_turnover_cutoff(spark: SparkSession, store_uri: str, read_quotes: Cal
         closing = hourly_totals(read_batches(spark, partials_path).where(days).where(window))
         _write_batch(closing, closed_path, batch_id)
 
-    return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
+    return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("hourly"), available_now)
 
 
@@ -221,21 +231,21 @@ def late_line_alerts(spark: SparkSession, store_uri: str, read_listing: Callable
     """One alert per batch line whose file landed more than a day after its business day ended."""
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        bound = csv_store.bind_lines(df)
-        ts = parsing.parse_timestamp(F.col("transaction_dt"))
-        lines = bound.select("operation_id", "batch_file", ts.cast("date").alias("business_date")).where(
-            F.col("business_date").isNotNull()
-        )
-        day_end = F.date_add("business_date", 1).cast("timestamp_ntz")
-        alerts = lines.join(_landing(read_listing()), "batch_file").where(
-            F.col("landed") > F.date_add("business_date", 2).cast("timestamp_ntz")
-        ).select(
-            "operation_id", "business_date", "batch_file", "landed",
-            ((parsing.epoch_micros(F.col("landed")) - parsing.epoch_micros(day_end)) / F.lit(3_600_000_000.0)).alias("delay_hours"),
-        )
-        _write_batch(alerts, out.table("late_alerts"), batch_id)
-
-    return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
+        with _arrived_lines(df) as arrived:
+            ts = parsing.parse_timestamp(F.col("transaction_dt"))
+            lines = arrived.select("operation_id", "batch_file", ts.cast("date").alias("business_date")).where(
+                F.col("business_date").isNotNull()
+            )
+            day_end = F.date_add("business_date", 1).cast("timestamp_ntz")
+            alerts = lines.join(_landing(read_listing()), "batch_file").where(
+                F.col("landed") > F.date_add("business_date", 2).cast("timestamp_ntz")
+            ).select(
+                "operation_id", "business_date", "batch_file", "landed",
+                ((parsing.epoch_micros(F.col("landed")) - parsing.epoch_micros(day_end)) / F.lit(3_600_000_000.0)).alias("delay_hours"),
+            )
+            _write_batch(alerts, out.table("late_alerts"), batch_id)
+
+    return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("alerts"), available_now)
 
 
@@ -251,21 +261,22 @@ def status_events(spark: SparkSession, store_uri: str, read_listing: Callable[[]
     """
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lines = L.valid_lines(csv_store.bind_lines(df), keep=("batch_file",)).join(
-            _landing(read_listing()), "batch_file", "left"
-        )
-        partial = lines.groupBy(
-            parsing.normalised_id(F.col("operation_id")).alias("operation_id"),
-            parsing.normalised_status(F.col("status")).alias("status"),
-        ).agg(
-            F.min("transaction_dt").alias("event_dt"),
-            F.min(F.struct(F.coalesce("landed", parsing.ntz_literal(dt.datetime(9999, 1, 1))).alias("landed"),
-                           F.col("batch_file"))).alias("first"),
-            F.count(F.lit(1)).alias("deliveries"),
-        )
-        _write_batch(partial, out.table("status_partials"), batch_id)
-
-    return _start(line_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
+        with _arrived_lines(df) as arrived:
+            lines = L.valid_lines(arrived, keep=("batch_file",)).join(
+                _landing(read_listing()), "batch_file", "left"
+            )
+            partial = lines.groupBy(
+                parsing.normalised_id(F.col("operation_id")).alias("operation_id"),
+                parsing.normalised_status(F.col("status")).alias("status"),
+            ).agg(
+                F.min("transaction_dt").alias("event_dt"),
+                F.min(F.struct(F.coalesce("landed", parsing.ntz_literal(dt.datetime(9999, 1, 1))).alias("landed"),
+                               F.col("batch_file"))).alias("first"),
+                F.count(F.lit(1)).alias("deliveries"),
+            )
+            _write_batch(partial, out.table("status_partials"), batch_id)
+
+    return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("events"), available_now)
 
 
