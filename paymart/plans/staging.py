@@ -1,9 +1,10 @@
-"""Loading staging: validate a business day's lines, then replace that day only.
+"""Loading staging: write a business day's rows beside the table, audit them, then publish.
 
-A day is validated before anything is written, so a failed load leaves its
-table as it was.  A day without lines is skipped and keeps what it had.  The
-validation is one aggregate over the raw table (a few counts reach the
-driver, never rows); the write is one dynamic partition overwrite.
+The raw table is read once for each load.  While its valid rows of the wanted
+days are written to a working folder, the same pass counts what breaks a rule.
+Only then are days refused, or published by one dynamic partition overwrite
+from the typed copy, so a failed load leaves its table as it was.  A day without
+lines is skipped and keeps what it had.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions import parsing
@@ -20,6 +21,7 @@ from paymart.operators import batches
 from paymart.operators import lines as L
 from paymart.operators import rates as R
 from paymart.schemas import STAGED_RATE_SCHEMA, STAGED_TRANSACTION_SCHEMA
+from paymart.sources import scratch
 from paymart.sources import store as S
 
 log = logging.getLogger(__name__)
@@ -37,98 +39,108 @@ class LoadResult:
     outcome: str  # 'replaced' or 'unchanged'
 
 
-def _typed_quotes(raw_quotes: DataFrame) -> DataFrame:
-    return R.parsed_quotes(raw_quotes).select(
-        "date_update", "currency_code", "currency_code_with", "currency_with_div",
-        F.col("date_update").cast("date").alias("business_date"), "is_valid", "date_update_text",
+@dataclass(frozen=True)
+class Audit:
+    """Rows of a range of days in a working folder, and what was seen while they were written."""
+
+    rows: DataFrame          # the valid ones, typed as staged
+    bad_times: int           # non-empty times in the whole table that are no real times: they fail every day
+    days: frozenset          # days of the range that have rows
+    bad_days: frozenset      # of those, the ones with invalid rows
+    count: int               # rows in the range
+    bad_count: int           # invalid ones among them
+
+    def good_days(self) -> list[dt.date]:
+        """The days that may be published."""
+        return [] if self.bad_times else sorted(self.days - self.bad_days)
+
+
+def _audited(rows: DataFrame, time_text: str, time: Column, valid: Column, typed: list[Column], first: dt.date,
+             last: dt.date, name: str) -> Audit:
+    """Writes the valid rows of [first, last] and counts the others in the same pass."""
+    spark = rows.sparkSession
+    flagged = rows.select(
+        *typed, valid.alias("_valid"), time.cast("date").alias("_day"), (F.col(time_text).isNotNull() & time.isNull()).alias("_bad_time")
     )
+    wanted = F.coalesce(F.col("_day").between(F.lit(first), F.lit(last)), F.lit(False))
+    bad = wanted & ~F.coalesce("_valid", F.lit(False))
+    seen = Observation(name)
+    path = scratch.new_work_dir(spark, name)
+    flagged.observe(
+        seen, F.count_if("_bad_time").alias("bad_times"), F.count_if(wanted).alias("count"), F.count_if(bad).alias("bad_count"),
+        # Sets of days, at most as many as the range has.
+        F.collect_set(F.when(wanted, F.col("_day"))).alias("days"), F.collect_set(F.when(bad, F.col("_day"))).alias("bad_days"),
+    ).where(wanted & ~bad).drop("_valid", "_day", "_bad_time").write.parquet(path)
+    found = seen.get
+    written = spark.read.schema(flagged.drop("_valid", "_day", "_bad_time").schema).parquet(path)
+    return Audit(written, found["bad_times"], frozenset(found["days"]), frozenset(found["bad_days"]), found["count"], found["bad_count"])
 
 
-def check_quote_days(raw_quotes: DataFrame, first: dt.date, last: dt.date) -> dict:
-    """Per-day quote status over [first, last] from one aggregate.
-
-    Returns {'bad_time': n, 'days': {day: (lines, invalid)}}; bad_time counts
-    non-empty quote times that are not real times, which fail every day.
-    """
-    q = _typed_quotes(raw_quotes)
-    bad_time = F.count(F.when(F.col("date_update_text").isNotNull() & F.col("date_update").isNull(), 1))
-    in_range = F.col("business_date").between(F.lit(first), F.lit(last))
-    days = q.where(in_range).groupBy("business_date").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("is_valid"), 1)).alias("bad")
-    )
-    total = q.agg(bad_time.alias("bad_time")).first()["bad_time"]
-    return {"bad_time": total, "days": {r["business_date"]: (r["n"], r["bad"]) for r in days.collect()}}
-
+def audit_quotes(raw_quotes: DataFrame, first: dt.date, last: dt.date) -> Audit:
+    """The quote lines of [first, last], typed as the staging rates table stores them."""
+    quotes = R.parsed_quotes(raw_quotes).withColumn("business_date", F.col("date_update").cast("date"))
+    return _audited(quotes, "date_update_text", F.col("date_update"), F.col("is_valid"),
+                    [F.col(f.name) for f in STAGED_RATE_SCHEMA.fields], first, last, "quotes-audit")
 
-def check_line_days(raw_lines: DataFrame, first: dt.date, last: dt.date) -> dict:
-    """Per-day batch-line status over [first, last]; bad_time counts non-null
-    transaction times that are not real times, which fail every day."""
-    b = L.batch_lines(raw_lines)
-    ts = parsing.parse_timestamp(F.col("transaction_dt"))
-    bad_time = b.agg(F.count(F.when(F.col("transaction_dt").isNotNull() & ts.isNull(), 1)).alias("n")).first()["n"]
-    days = (
-        b.where(L.day_text_range(first, last))
-        .select(ts.cast("date").alias("business_date"), parsing.is_valid_line().alias("ok"))
-        .where(F.col("business_date").between(F.lit(first), F.lit(last)))
-        .groupBy("business_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("ok"), 1)).alias("bad"))
-    )
-    return {"bad_time": bad_time, "days": {r["business_date"]: (r["n"], r["bad"]) for r in days.collect()}}
 
+def audit_lines(raw_lines: DataFrame, first: dt.date, last: dt.date) -> Audit:
+    """The batch lines of [first, last], typed as the staging transactions table stores them."""
+    return _audited(L.batch_lines(raw_lines), "transaction_dt", parsing.parse_timestamp(F.col("transaction_dt")),
+                    parsing.is_valid_line(), parsing.typed_line_columns(), first, last, "lines-audit")
 
-def staged_quotes(raw_quotes: DataFrame, days) -> DataFrame:
-    """Typed quote lines of the given days, as the staging rates table stores them."""
-    return (
-        _typed_quotes(raw_quotes)
-        .where(F.col("business_date").isin(list(days)))
-        .select(*[f.name for f in STAGED_RATE_SCHEMA.fields])
-    )
 
+def _checksums(rows: DataFrame) -> DataFrame:
+    """Per day: number of rows and two sums of their hashes, alike in any order.  Staged columns are never null."""
+    columns = sorted(set(rows.columns) - {"business_date"})
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)"))
+    return rows.groupBy("business_date").agg(F.struct(F.count(F.lit(1)), total(0), total(1)).alias("checksum"))
 
-def staged_lines(raw_lines: DataFrame, days) -> DataFrame:
-    """Typed batch lines of the given days, as the staging transactions table stores them."""
-    days = sorted(days)
-    return L.valid_lines(raw_lines, days[0], days[-1]).where(F.col("business_date").isin(days)).select(
-        *[f.name for f in STAGED_TRANSACTION_SCHEMA.fields]
-    )
 
+def publish(audited: Audit, days: list[dt.date], path: str) -> list[dt.date]:
+    """Replaces those of the days whose stored rows differ from the audited ones; returns them.
 
-def _count_day(spark, path, schema, part, day) -> int:
-    return S.read_partitioned(spark, path, schema, part).where(F.col(part) == F.lit(day)).count()
+    Compares checksums of the rows themselves, so nothing that could go stale is kept.
+    """
+    if not days:
+        return []
+    new = audited.rows.where(F.col("business_date").isin(days))
+    spark, changed = new.sparkSession, days
+    if S.has_data(spark, path):
+        stored = spark.read.schema(new.schema).parquet(path).where(F.col("business_date").isin(days))
+        same = _checksums(new).join(_checksums(stored), ["business_date", "checksum"]).select("business_date").collect()
+        changed = sorted(set(days) - {r[0] for r in same})
+    if changed:
+        S.replace_days(new.where(F.col("business_date").isin(changed)), path, "business_date")
+    return changed
+
+
+def _load_day(audited: Audit, day: dt.date, what: str, table: str, path: str, schema) -> LoadResult:
+    _refuse(audited, day, what)
+    if not audited.count:
+        log.info("no %s for %s; staging %s unchanged", what, day, table)
+        stored = S.read_partitioned(audited.rows.sparkSession, path, schema, "business_date")
+        return LoadResult(table, day, stored.where(F.col("business_date") == F.lit(day)).count(), "unchanged")
+    publish(audited, [day], path)
+    log.info("staged %d %s for %s", audited.count, what, day)
+    return LoadResult(table, day, audited.count, "replaced")
+
+
+def _refuse(audited: Audit, day: dt.date, what: str) -> None:
+    """Fails if a single day's audit found anything wrong."""
+    if audited.bad_times:
+        raise LoadError(f"{audited.bad_times} times of {what} are not real times")
+    if audited.bad_count:
+        raise LoadError(f"{audited.bad_count} of {audited.count} {what} of {day} are invalid")
 
 
 def load_rates_day(spark: SparkSession, raw_quotes: DataFrame, store: S.Store, day: dt.date) -> LoadResult:
     """Load one business day of quotes into staging currencies, replacing that day only."""
-    status = check_quote_days(raw_quotes, day, day)
-    if status["bad_time"]:
-        raise LoadError(f"{status['bad_time']} quote times are not real times")
-    n, bad = status["days"].get(day, (0, 0))
-    if bad:
-        raise LoadError(f"{bad} of {n} quotes of {day} are invalid")
-    if n == 0:
-        log.info("no quotes for %s; staging currencies unchanged", day)
-        return LoadResult("currencies", day, _count_day(spark, store.currencies, STAGED_RATE_SCHEMA,
-                                                         "business_date", day), "unchanged")
-    S.replace_days(staged_quotes(raw_quotes, [day]), store.currencies, "business_date")
-    log.info("staged %d quotes for %s", n, day)
-    return LoadResult("currencies", day, n, "replaced")
+    return _load_day(audit_quotes(raw_quotes, day, day), day, "quotes", "currencies", store.currencies, STAGED_RATE_SCHEMA)
 
 
 def load_transactions_day(spark: SparkSession, raw_lines: DataFrame, store: S.Store, day: dt.date) -> LoadResult:
     """Load one business day of batch lines into staging transactions, replacing that day only."""
-    status = check_line_days(raw_lines, day, day)
-    if status["bad_time"]:
-        raise LoadError(f"{status['bad_time']} transaction times are not real times")
-    n, bad = status["days"].get(day, (0, 0))
-    if bad:
-        raise LoadError(f"{bad} of {n} lines of {day} are invalid")
-    if n == 0:
-        log.info("no lines for %s; staging transactions unchanged", day)
-        return LoadResult("transactions", day, _count_day(spark, store.transactions, STAGED_TRANSACTION_SCHEMA,
-                                                           "business_date", day), "unchanged")
-    S.replace_days(staged_lines(raw_lines, [day]), store.transactions, "business_date")
-    log.info("staged %d lines for %s", n, day)
-    return LoadResult("transactions", day, n, "replaced")
+    return _load_day(audit_lines(raw_lines, day, day), day, "lines", "transactions", store.transactions, STAGED_TRANSACTION_SCHEMA)
 
 
 def load_staging_day(spark: SparkSession, raw_lines: DataFrame, raw_quotes: DataFrame, store: S.Store,
@@ -148,43 +160,34 @@ def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 
 @dataclass(frozen=True)
 class RangeLoad:
-    rate_days: list          # days whose quotes were staged
-    line_days: list          # days whose lines were staged
+    rate_days: list          # days whose quotes are staged
+    line_days: list          # days whose lines are staged
     failed: dict             # day -> reason
+    written: dict            # table -> days that differed from what was staged before
 
 
 def load_staging_range(spark: SparkSession, raw_lines: DataFrame, raw_quotes: DataFrame, store: S.Store,
                        first: dt.date, last: dt.date) -> RangeLoad:
-    """Load every day of [first, last] as load_staging_day would, in one write per table.
+    """Load every day of [first, last] as load_staging_day would, in one pass and one write per table.
 
     A day whose quotes break a rule loads nothing; a day whose lines break a
     rule loads its quotes only.  Failed days are reported and the others go
-    on.  Equal to loading the days one by one, in any order.
+    on.  Equal to loading the days one by one, in any order.  Days that are
+    staged as they should be are not written again.
     """
-    q = check_quote_days(raw_quotes, first, last)
-    t = check_line_days(raw_lines, first, last)
-    failed, rate_days, line_days = {}, [], []
-    day = first
-    while day <= last:
-        qn, qbad = q["days"].get(day, (0, 0))
-        tn, tbad = t["days"].get(day, (0, 0))
-        if q["bad_time"] or qbad:
-            failed[day] = "invalid quotes"
-        else:
-            if qn:
-                rate_days.append(day)
-            if t["bad_time"] or tbad:
-                failed[day] = "invalid lines"
-            elif tn:
-                line_days.append(day)
-        day += dt.timedelta(days=1)
-    if rate_days:
-        S.replace_days(staged_quotes(raw_quotes, rate_days), store.currencies, "business_date")
-    if line_days:
-        S.replace_days(staged_lines(raw_lines, line_days), store.transactions, "business_date")
+    quotes, lines = audit_quotes(raw_quotes, first, last), audit_lines(raw_lines, first, last)
+    every_day = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    failed = {d: "invalid lines" for d in every_day if lines.bad_times or d in lines.bad_days}
+    failed |= {d: "invalid quotes" for d in every_day if quotes.bad_times or d in quotes.bad_days}
+    rate_days = quotes.good_days()
+    line_days = [d for d in lines.good_days() if d not in failed]
+    written = {
+        "currencies": publish(quotes, rate_days, store.currencies),
+        "transactions": publish(lines, line_days, store.transactions),
+    }
     for d, why in sorted(failed.items()):
         log.warning("day %s not loaded: %s", d, why)
-    return RangeLoad(rate_days, line_days, failed)
+    return RangeLoad(rate_days, line_days, failed, written)
 
 
 def delete_staged_day(spark: SparkSession, store: S.Store, day: dt.date) -> None:
@@ -230,12 +233,8 @@ def replace_day_external(spark: SparkSession, raw_lines: DataFrame, url: str, ta
     external SQL table (delete, then insert).  Returns the rows written."""
     from paymart.sources import jdbc
 
-    status = check_line_days(raw_lines, day, day)
-    if status["bad_time"]:
-        raise LoadError(f"{status['bad_time']} transaction times are not real times")
-    n, bad = status["days"].get(day, (0, 0))
-    if bad:
-        raise LoadError(f"{bad} of {n} lines of {day} are invalid")
-    jdbc.create_table(spark, url, table, staged_lines(raw_lines, [day]), properties)
-    jdbc.replace_day(spark, staged_lines(raw_lines, [day]), url, table, day, n, properties)
-    return n
+    audited = audit_lines(raw_lines, day, day)
+    _refuse(audited, day, "lines")
+    jdbc.create_table(spark, url, table, audited.rows, properties)
+    jdbc.replace_day(spark, audited.rows, url, table, day, audited.count, properties)
+    return audited.count

@@ -491,7 +491,7 @@ def replace_day_external(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     url = f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
     lines = tables.batch_rows(spark, tables_dir)
-    jdbc.create_table(spark, url, "staged_transactions", staging.staged_lines(lines, [DEFAULT_DAY]))
+    jdbc.create_table(spark, url, "staged_transactions", lines_mod.valid_lines(lines))
     for _ in range(2):
         try:
             staging.replace_day_external(spark, lines, url, "staged_transactions", DEFAULT_DAY)

@@ -19,15 +19,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for DataFrame.checkpoint()."""
     sc = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not folder:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="paymart-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder

@@ -20,7 +20,6 @@ def spark():
         # Tests run on one machine, so a local scratch folder stands in for the
         # shared checkpoint folder a cluster would name.
         folder = tempfile.mkdtemp(prefix="paymart-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
