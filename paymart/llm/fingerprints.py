@@ -86,14 +86,20 @@ def with_next_opening(docs: DataFrame, share: int = 3) -> DataFrame:
     """(doc_id, text, next_id, opening): opening is what replaces the last 1/share of the text.
 
     It is as many characters from the start of the next document, or all of it
-    if that is shorter.  Null texts count as empty.
+    if that is shorter.  Null texts count as empty; a document without an id has
+    no next one.  Both joins take the texts dealt by doc_id, so Spark shuffles
+    them once; openings alone travel again.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    longest = texts.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / share)).alias("wanted"))
-    asked = longest.join(next_ids(docs), "doc_id")
-    heads = texts.withColumnRenamed("doc_id", "next_id").join(asked, "next_id").select(
-        "doc_id", "next_id", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("head")
+    known = texts.where("doc_id IS NOT NULL")
+    wanted = F.floor(F.length("text") / share).cast("int")
+    longest = docs.groupBy("doc_id").agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / share)).cast("int").alias("wanted"))
+    asked = longest.join(next_ids(docs), "doc_id").withColumnRenamed("doc_id", "asking")
+    heads = known.join(asked, known["doc_id"] == asked["next_id"]).select(
+        "asking", F.struct("next_id", F.substring("text", F.lit(1), F.col("wanted")).alias("head")).alias("next")
     )
-    heads = heads.groupBy("doc_id", "next_id").agg(F.max("head").alias("head"))
-    opening = F.substring(F.coalesce("head", F.lit("")), F.lit(1), F.floor(F.length("text") / share).cast("int"))
-    return texts.join(heads, "doc_id", "left").select("doc_id", "text", "next_id", opening.alias("opening"))
+    heads = heads.groupBy("asking").agg(F.max("next").alias("next"))
+    opening = F.substring("next.head", F.lit(1), wanted)
+    found = known.join(heads, known["doc_id"] == heads["asking"]).select("doc_id", "text", "next.next_id", opening.alias("opening"))
+    alone = texts.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("bigint").alias("next_id"), F.lit("").alias("opening"))
+    return found.unionByName(alone)

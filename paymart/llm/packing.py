@@ -229,7 +229,16 @@ def packed(docs: DataFrame, size: int = SEQUENCE, tokenizer_dir: str | None = No
     Sequences hold at most size tokens, without gaps from offset 0.  Documents
     with equal ids are packed like any others.  An empty table gives no pieces.
     """
-    pieces = stored(token_pieces(docs, size, tokenizer_dir), "token-pieces")
+    return placed(token_pieces(docs, size, tokenizer_dir), size)
+
+
+def placed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
+    """Adds sequence_id and offset to pieces (doc_id, piece, length and any other columns).
+
+    All columns are stored and shuffled, so leave out what is not needed.
+    """
+    columns = pieces.columns
+    pieces = stored(pieces, "token-pieces")
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most `size` rows
         counts[length] = n
@@ -247,8 +256,6 @@ def packed(docs: DataFrame, size: int = SEQUENCE, tokenizer_dir: str | None = No
 
     keyed = pieces.withColumn("_order", spread("doc_id", "piece"))
     ranked = running_totals(keyed, ["length"], F.lit(1), ["_order", "doc_id", "piece"], "_rank")
-    return ranked.withColumn("_place", place("length", "_rank")).select(
-        "doc_id", "piece", "start", "length", "token_ids", "_place.sequence_id", "_place.offset"
-    )
+    return ranked.withColumn("_place", place("length", "_rank")).select(*columns, "_place.sequence_id", "_place.offset")
 
 

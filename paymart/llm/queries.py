@@ -54,10 +54,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048."""
-    return packing.packed(documents(spark, tables_dir)).select(
-        "doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), F.crc32("token_ids").alias("ids_crc32"),
-        "sequence_id", "offset",
+    pieces = packing.token_pieces(documents(spark, tables_dir)).select(
+        "doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), F.crc32("token_ids").alias("ids_crc32")
     )
+    return packing.placed(pieces)
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
