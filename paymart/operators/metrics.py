@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart import TARGET_CURRENCY
 from paymart.functions import money
 from paymart.operators import lines as L
 from paymart.operators import rates as R
+from paymart.operators.batches import LISTING_BROADCAST_LIMIT
 from paymart.schemas import MART_COLUMNS
 
 
@@ -42,9 +43,13 @@ def mart_from_converted(converted: DataFrame, period: Column, period_name: str =
         cnt_transactions().alias("cnt_transactions"),
         cnt_accounts_make_transactions().alias("cnt_accounts_make_transactions"),
     )
+    return rounded(grouped, period_name, "currency_from")
+
+
+def rounded(grouped: DataFrame, *keys: str) -> DataFrame:
+    """Mart measures from exact totals (_total) and counts: money rounded once."""
     return grouped.select(
-        period_name,
-        "currency_from",
+        *keys,
         money.round_money(F.col("_total")).alias("amount_total"),
         "cnt_transactions",
         money.money_per_account(F.col("_total"), F.col("cnt_accounts_make_transactions")).alias(
@@ -98,3 +103,47 @@ def _mart_select_sql(period: str, where: str = "TRUE") -> str:
 
 # The mart over every business day, in DuckDB SQL.
 GLOBAL_METRICS_SQL = "WITH " + L.VALID_LINES_CTES + "," + R.DAY_RATES_CTES + "\n" + _mart_select_sql("business_date")
+
+
+def mart_restatement_history(raw_lines: DataFrame, raw_quotes: DataFrame, listing: DataFrame, target: int = TARGET_CURRENCY) -> DataFrame:
+    """The mart's rows as they stood after every date on which lines of their day and currency landed.
+
+    A sender counts from the first date that one of its lines landed, so running
+    sums over landing dates give exact distinct counts.  Only one row for each
+    day, currency and landing date takes part in them.
+    """
+    landing = listing.select(F.col("object_key").alias("batch_file"), F.col("last_modified").cast("timestamp_ntz").cast("date").alias("landed_on"))
+    lines = L.mart_lines(raw_lines, keep=("batch_file",)).join(R.bounded_broadcast(landing, LISTING_BROADCAST_LIMIT), "batch_file")
+    key = ["date_update", "currency_from"]
+    converted = R.convert(lines, R.day_rates(raw_quotes, target)).withColumnsRenamed({"business_date": key[0], "currency_code": key[1]})
+    by_sender = converted.groupBy(*key, "account_number_from", "landed_on").agg(
+        amount_total().alias("_total"), cnt_transactions().alias("_lines")
+    )
+    sums = by_sender.groupBy(*key, "landed_on").agg(F.sum("_total").alias("_landed"), F.sum("_lines").alias("_lines"))
+    new = by_sender.groupBy(*key, "account_number_from").agg(F.min("landed_on").alias("landed_on"))
+    senders = new.groupBy(*key, "landed_on").agg(F.count(F.lit(1)).alias("_senders"))
+    order = Window.partitionBy(*key).orderBy("landed_on")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grouped = sums.join(senders, [*key, "landed_on"], "left").select(
+        *key, "landed_on", F.row_number().over(order).alias("version"), F.sum("_landed").over(so_far).alias("_total"),
+        F.sum("_lines").over(so_far).cast("bigint").alias("cnt_transactions"),
+        F.sum(F.coalesce("_senders", F.lit(0))).over(so_far).cast("bigint").alias("cnt_accounts_make_transactions"),
+    )
+    change = F.col("amount_total") - F.lag("amount_total", 1, 0).over(order)
+    return rounded(grouped, *key, "landed_on", "version").withColumn("amount_change", change.cast("decimal(18,2)"))
+
+
+# Every version computed anew from all lines landed by its date.
+MART_RESTATEMENT_HISTORY_SQL = "WITH " + L.VALID_LINES_CTES + "," + R.DAY_RATES_CTES + """,
+landed AS (SELECT c.*, CAST(o.last_modified AS DATE) AS landed_on FROM converted_lines c JOIN batch_objects o ON o.object_key = c.batch_file),
+versions AS (SELECT DISTINCT business_date, currency_code, landed_on FROM landed),
+m AS (
+  SELECT v.business_date AS d, v.currency_code AS c, v.landed_on AS l, sum(x.converted_amount) AS total, count(*) AS n,
+         count(DISTINCT x.account_number_from) AS senders
+  FROM versions v JOIN landed x ON x.business_date = v.business_date AND x.currency_code = v.currency_code AND x.landed_on <= v.landed_on
+  GROUP BY ALL
+)
+SELECT d, c, l, CAST(row_number() OVER w AS INTEGER), CAST(round(total, 2) AS DECIMAL(18,2)), n,
+       """ + R.SQL_MONEY_PER_ACCOUNT.format(t="total", n="senders") + """, senders,
+       CAST(round(total, 2) - coalesce(lag(round(total, 2)) OVER w, 0) AS DECIMAL(18,2))
+FROM m WINDOW w AS (PARTITION BY d, c ORDER BY l)"""

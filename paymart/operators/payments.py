@@ -8,7 +8,7 @@ need to be sorted together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import parsing
@@ -24,14 +24,20 @@ def status_rank(status) -> F.Column:
 
 
 def current_state(raw_lines: DataFrame) -> DataFrame:
-    """Latest known state of every payment, plus first_dt and the final line's type.
+    """Latest known state of every payment among valid raw lines; see payment_states."""
+    valid = L.valid_lines(raw_lines)
+    return payment_states(valid.withColumn("operation_id", parsing.normalised_id(F.col("operation_id"))))
+
+
+def payment_states(lines: DataFrame) -> DataFrame:
+    """Latest known state of every payment, plus first_dt and the final line's type, from typed lines
+    with lower-case ids.
 
     The latest line has the greatest transaction_dt; ties go to the higher
     status rank, then the greater status text, amount, currency and accounts.
     """
-    valid = L.valid_lines(raw_lines).select(
-        parsing.normalised_id(F.col("operation_id")).alias("operation_id"),
-        parsing.normalised_status(F.col("status")).alias("status"),
+    valid = lines.select(
+        "operation_id", parsing.normalised_status(F.col("status")).alias("status"),
         "transaction_dt", "currency_code", "amount", "account_number_from", "account_number_to",
         "transaction_type",
     )
@@ -96,6 +102,35 @@ SELECT operation_id, status, transaction_dt, currency_code, amount, account_numb
        lines, is_final FROM state"""
 
 
+def payment_state_history(lines: DataFrame) -> DataFrame:
+    """Every payment's states in time order, each with the time that it began and the next one's beginning.
+
+    Takes typed lines with lower-case ids.  Of lines at one time, the state is
+    the one that operation_current_state would show.  Only a payment's own lines
+    meet in a task; if the table is bucketed by payment, they already do.
+    """
+    status = parsing.normalised_status(F.col("status"))
+    at_times = lines.groupBy("operation_id", "transaction_dt").agg(F.max(F.struct(status_rank(status), status.alias("status"))).alias("_last"))
+    payment = Window.partitionBy("operation_id").orderBy("transaction_dt")
+    states = at_times.select("operation_id", "transaction_dt", "_last.status").withColumn("_before", F.lag("status").over(payment))
+    begun = states.where(~F.col("status").eqNullSafe(F.col("_before")))
+    return begun.select(
+        "operation_id", F.row_number().over(payment).alias("step"), "status", F.col("transaction_dt").alias("valid_from"),
+        F.lead("transaction_dt").over(payment).alias("valid_to"),
+    )
+
+
+# The same intervals by window functions over all valid lines.
+PAYMENT_STATE_HISTORY_SQL = _CTES.rstrip() + """,
+moments AS (
+  SELECT lower(operation_id) AS id, transaction_dt AS t, lower(trim(status, ' ')) AS st FROM valid_lines
+  QUALIFY row_number() OVER (PARTITION BY lower(operation_id), transaction_dt ORDER BY
+    CASE WHEN st IN ('done', 'failed', 'blocked', 'chargeback') THEN 2 WHEN st = 'in_progress' THEN 1 ELSE 0 END DESC, st DESC) = 1
+),
+begun AS (SELECT * FROM moments QUALIFY st IS DISTINCT FROM lag(st) OVER (PARTITION BY id ORDER BY t))
+SELECT id, CAST(row_number() OVER w AS INTEGER), st, t, lead(t) OVER w FROM begun WINDOW w AS (PARTITION BY id ORDER BY t)"""
+
+
 def duplicate_operation_ids(raw_lines: DataFrame) -> DataFrame:
     """Payment ids on more than one batch line: lines, exact repeats, statuses, files, time span."""
     rows = L.batch_lines(raw_lines).where(F.col("operation_id").rlike(parsing.UUID_PATTERN))

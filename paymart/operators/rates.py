@@ -54,6 +54,17 @@ def parsed_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
+def broken_quote_columns() -> F.Column:
+    """Sorted names of the columns of a quote line that do not parse; empty for a valid quote."""
+    parsed = {
+        "currency_code": parsing.parse_bigint(F.col("currency_code"), parsing.DIGITS_PATTERN),
+        "currency_code_with": parsing.parse_bigint(F.col("currency_code_with"), parsing.DIGITS_PATTERN),
+        "currency_with_div": parsing.parse_rate(F.col("currency_with_div")),
+        "date_update": parsing.parse_timestamp(F.col("date_update"), parsing.QUOTE_TIME_PATTERN),
+    }
+    return F.filter(F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in parsed.items()]), lambda x: x.isNotNull())
+
+
 def valid_quotes(raw: DataFrame) -> DataFrame:
     """Valid quotes typed as staged, with business_date = the day of date_update."""
     return parsed_quotes(raw).where("is_valid").select(

@@ -89,7 +89,7 @@ def audit_lines(raw_lines: DataFrame, first: dt.date, last: dt.date) -> Audit:
                     parsing.is_valid_line(), parsing.typed_line_columns(), first, last, "lines-audit")
 
 
-def _checksums(rows: DataFrame) -> DataFrame:
+def checksums(rows: DataFrame) -> DataFrame:
     """Per day: number of rows and two sums of their hashes, alike in any order.  Staged columns are never null."""
     columns = sorted(set(rows.columns) - {"business_date"})
     total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)"))
@@ -107,7 +107,7 @@ def publish(audited: Audit, days: list[dt.date], path: str) -> list[dt.date]:
     spark, changed = new.sparkSession, days
     if S.has_data(spark, path):
         stored = spark.read.schema(new.schema).parquet(path).where(F.col("business_date").isin(days))
-        same = _checksums(new).join(_checksums(stored), ["business_date", "checksum"]).select("business_date").collect()
+        same = checksums(new).join(checksums(stored), ["business_date", "checksum"]).select("business_date").collect()
         changed = sorted(set(days) - {r[0] for r in same})
     if changed:
         S.replace_days(new.where(F.col("business_date").isin(changed)), path, "business_date")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paymart.operators import accounts, approx, batches, graph, ledger, mart, metrics, models, payments, rates, turnover
 from paymart.operators import lines as lines_mod
 from paymart.plans import mart as mart_plans
-from paymart.plans import staging
+from paymart.plans import periods, staging
 from paymart.sources import layout, scratch, tables
 from paymart.sources import store as S
 
@@ -500,6 +500,63 @@ def replace_day_external(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.read_day(spark, url, "staged_transactions", DEFAULT_DAY)
 
 
+def payment_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the transactions copy that is bucketed by payment, and from it the table of every payment's states."""
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    database = "paymart_" + uuid.uuid4().hex[:12]
+    layout.build_projections(spark, rates.valid_quotes(quotes), lines_mod.valid_lines(lines), database, scratch.new_work_dir(spark, "history"))
+    history = payments.payment_state_history(layout.payment_lines(spark, database))
+    layout.write_bucketed(history, f"{database}.payment_states", "operation_id", "valid_from", "overwrite")
+    return spark.table(f"{database}.payment_states")
+
+
+def update_period_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, seven-day and monthly measures after two runs: one over the files landed up to
+    DEFAULT_CUTOFF, one over the files landed since."""
+    lines, quotes = _lines_quotes(spark, tables_dir)
+    state = scratch.new_work_dir(spark, "periods")
+    landed = F.col("last_modified").cast("timestamp_ntz") > F.lit(DEFAULT_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
+    late = tables.batch_objects(spark, tables_dir).where(landed).select(F.col("object_key").alias("batch_file"))
+    late = rates.bounded_broadcast(late, batches.LISTING_BROADCAST_LIMIT)
+    periods.save_lines(lines.join(late, "batch_file", "left_anti"), state, "first")
+    periods.save_lines(lines.join(late, "batch_file", "left_semi"), state, "second")
+    return periods.period_metrics(spark, state, quotes)
+
+
+def repair_changed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare staging and the mart, as earlier imports left them, with the store, and reload the days that differ."""
+    store = _store(spark, "repair")
+    staged = tables.staging_prior(spark, tables_dir)
+    time = F.col("transaction_dt").cast("timestamp_ntz")
+    S.replace_days(staged.withColumn("transaction_dt", time).withColumn("business_date", time.cast("date")), store.transactions, "business_date")
+    mart_plans.seed_mart(store, tables.mart_prior(spark, tables_dir))
+    return mart_plans.repair_changed_days(spark, *_lines_quotes(spark, tables_dir), store)
+
+
+def mart_restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mart figure as it stood after each date on which lines of its day landed."""
+    return metrics.mart_restatement_history(*_lines_quotes(spark, tables_dir), tables.batch_objects(spark, tables_dir))
+
+
+_REPAIR_TIME = "CASE WHEN regexp_full_match(transaction_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?') THEN try_cast(transaction_dt AS TIMESTAMP) END"
+
+# What a repair reports, from both sides' lines counted by value.
+REPAIR_CHANGED_DAYS_SQL = batches.MART_DAY_COMPLETENESS_SQL.replace("WITH ", "WITH completeness AS (WITH ", 1) + f"""),
+lines AS (SELECT {_REPAIR_TIME} AS t, transaction_dt FROM txn_batch_rows WHERE contains(batch_file, 'transactions_batch')),
+bad AS (SELECT count(*) > 0 AS times FROM lines WHERE t IS NULL AND transaction_dt IS NOT NULL),
+store AS (SELECT CAST(t AS DATE) AS d, count(*) AS n FROM lines WHERE t IS NOT NULL GROUP BY 1),
+mart AS (SELECT date_update AS d, count(*) AS keys FROM ({metrics.GLOBAL_METRICS_SQL}) AS g(date_update, a, b, c, e, f) GROUP BY 1),
+days AS (
+  SELECT coalesce(c.business_date, s.d) AS d, coalesce(staged_lines, 0) AS before, coalesce(store_lines, 0) AS now,
+         CASE WHEN s.d IS NULL THEN 'kept' WHEN times OR n <> coalesce(store_lines, 0) THEN 'refused'
+              WHEN missing_lines + extra_lines = 0 THEN 'unchanged' ELSE 'replaced' END AS outcome
+  FROM completeness c FULL JOIN store s ON s.d = c.business_date, bad
+)
+SELECT d, outcome, before, CASE WHEN outcome = 'replaced' THEN now ELSE before END,
+       CASE WHEN outcome = 'replaced' THEN coalesce(keys, 0) ELSE 0 END
+FROM days LEFT JOIN mart USING (d)"""
+
+
 LOAD_DAY_COLUMNS_SQL = _ALL_CTES + _DAY_STATUS_CTES + f"""
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
        amount, transaction_dt FROM valid_lines WHERE business_date = {_D} AND {_LINES_OK}"""

@@ -1,5 +1,5 @@
 """Streaming ingest, mart upkeep, hourly turnover with a lateness cutoff, late-line
-alerts and status-event deduplication.
+alerts, status-event deduplication, and a mart fed by messages.
 
 Rates and the store's listing grow while a stream runs, so jobs take a function
 that reads them and call it in every micro-batch.
@@ -24,7 +24,7 @@ from paymart.operators import metrics as M
 from paymart.operators import rates as R
 from paymart.operators.turnover import hour_start
 from paymart.plans import mart as mart_plans
-from paymart.schemas import MART_COLUMNS, STAGED_TRANSACTION_SCHEMA
+from paymart.schemas import RATE_COLUMNS, STAGED_TRANSACTION_SCHEMA, TRANSACTION_COLUMNS
 from paymart.sources import csv_store
 from paymart.sources import store as S
 
@@ -130,6 +130,17 @@ def staged_stream_lines(spark: SparkSession, out: StreamStore) -> DataFrame:
 
 # -- mart upkeep ------------------------------------------------------------
 
+def _revalue(spark: SparkSession, out: StreamStore, lines_table: str, touched: list, quotes: DataFrame, target: int) -> None:
+    """Recomputes the mart's rows of the touched (day, currency) keys over all lines seen so far, and upserts them."""
+    if not touched:
+        return
+    days = sorted({day for day, _ in touched})
+    keys = spark.createDataFrame([tuple(k) for k in touched], "date_update date, currency_from bigint")
+    seen = read_batches(spark, out.table(lines_table)).where(F.col("business_date").isin(days))
+    fresh = M.mart_from_staged(L.eligible(seen), R.day_rates(quotes, target))
+    mart_plans.upsert_mart(spark, out.staging, fresh.join(F.broadcast(keys), ["date_update", "currency_from"], "left_semi"))
+
+
 def maintain_mart(spark: SparkSession, store_uri: str, read_quotes: Callable[[], DataFrame], out: StreamStore,
                   files_per_trigger: int = 8, available_now: bool = True,
                   target: int = TARGET_CURRENCY) -> StreamingQuery:
@@ -141,16 +152,7 @@ def maintain_mart(spark: SparkSession, store_uri: str, read_quotes: Callable[[],
             valid, _ = B.split_lines(lines)
             _write_batch(valid, out.table("mart_lines"), batch_id, ("business_date",))
             touched = L.eligible(valid).select("business_date", "currency_code").distinct().collect()
-        if not touched:
-            return
-        days = sorted({r["business_date"] for r in touched})
-        keys = spark.createDataFrame([(r["business_date"], r["currency_code"]) for r in touched],
-                                     "date_update date, currency_from bigint")
-        seen = read_batches(spark, out.table("mart_lines")).where(F.col("business_date").isin(days))
-        rates = R.day_rates(read_quotes(), target)
-        fresh = M.mart_from_staged(L.eligible(seen), rates).join(F.broadcast(keys), ["date_update", "currency_from"],
-                                                                  "left_semi")
-        mart_plans.upsert_mart(spark, out.staging, fresh)
+        _revalue(spark, out, "mart_lines", touched, read_quotes(), target)
 
     return _start(file_stream(spark, store_uri, files_per_trigger=files_per_trigger), per_batch,
                   out.checkpoint("mart"), available_now)
@@ -286,3 +288,49 @@ def events_from_partials(partials: DataFrame) -> DataFrame:
         F.min("first").alias("_first"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),
     ).select("operation_id", "status", "event_dt", F.col("_first.batch_file").alias("first_file"), "deliveries")
+
+
+# -- one stream of payments and quotes ----------------------------------------
+
+MESSAGE_SCHEMA = "message_id string, kind string, body string"
+QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reasons array<string>"
+QUOTE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RATE_COLUMNS)
+
+
+def messages_to_mart(messages: DataFrame, out: StreamStore, available_now: bool = True,
+                     target: int = TARGET_CURRENCY) -> StreamingQuery:
+    """Stages payments and quotes that arrive in one stream, in any order, and keeps the mart current.
+
+    messages is a stream of MESSAGE_SCHEMA: an id, the kind 'transaction' or
+    'currency', and a JSON object of the fields as text.  An id counts once,
+    however often it comes; Spark keeps the ids that it has seen in the query's
+    state, so a restart neither loses nor repeats messages.  Messages that break
+    a rule go to a quarantine table with the names of the columns at fault.  A
+    new quote revalues the payments of its day that were counted before.
+    """
+    spark = messages.sparkSession
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            parse = lambda kind, columns: df.where(F.col("kind") == kind).withColumn(
+                "_fields", F.from_json("body", ", ".join(f"{c} string" for c in columns))
+            ).select("message_id", "kind", "body", *[F.col(f"_fields.{c}").alias(c) for c in columns])
+            lines = parse("transaction", TRANSACTION_COLUMNS).withColumn("reasons", parsing.broken_columns())
+            good = lines.where(F.size("reasons") == 0).select(*parsing.typed_line_columns())
+            _write_batch(good, out.table("message_lines"), batch_id, ("business_date",))
+            quotes = parse("currency", RATE_COLUMNS)
+            quotes = quotes.withColumn("reasons", R.broken_quote_columns())
+            good_quotes = quotes.where(F.size("reasons") == 0).select(*RATE_COLUMNS)
+            _write_batch(good_quotes, out.table("message_quotes"), batch_id)
+            unknown = df.where(~F.coalesce(F.col("kind").isin("transaction", "currency"), F.lit(False)))
+            faulty = [rows.where(F.size("reasons") > 0).select("message_id", "kind", "body", "reasons") for rows in (lines, quotes)]
+            faulty.append(unknown.select("message_id", "kind", "body", F.array(F.lit("kind")).alias("reasons")))
+            _write_batch(csv_store.union_batches(faulty), out.table("message_quarantine"), batch_id)
+            rates = R.day_rates(good_quotes, target).select("business_date", "currency_code")
+            touched = L.eligible(good).select("business_date", "currency_code").union(rates).distinct().collect()
+        finally:
+            df.unpersist()
+        _revalue(spark, out, "message_lines", touched, read_batches(spark, out.table("message_quotes"), QUOTE_TEXT_SCHEMA), target)
+
+    return _start(messages.dropDuplicates(["message_id"]), per_batch, out.checkpoint("messages"), available_now)
