@@ -210,8 +210,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_gram
             lambda t: F.struct(F.least(t, "tile").alias("a"), F.greatest(t, "tile").alias("b")),
         )
     )
+    # The number of dealt rows grows with the corpus, so they are not broadcast even while they are few.
     texts = docs.select("doc_id", "text").join(
-        dealt.select("lead", "component", F.explode(pairs).alias("pair")), F.col("doc_id") == F.col("lead")
+        dealt.select("lead", "component", F.explode(pairs).alias("pair")).hint("merge"), F.col("doc_id") == F.col("lead")
     )
     links = texts.select("component", "pair", "doc_id", "text").groupBy("component", "pair").applyInArrow(
         _block_links(width, percent), "src bigint, dst bigint"
