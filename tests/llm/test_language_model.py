@@ -1,5 +1,8 @@
 """The language model on small made-up texts."""
 
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from paymart.llm import language_model
@@ -29,8 +32,7 @@ def test_chances_after_a_context_add_up_to_one(spark):
         hashes = language_model._tokens([" ".join(words).encode()], language_model.WordHashes())[0][1:].view("int64")
         asked = spark.createDataFrame([(int(key), int(w)) for w in hashes], "context bigint, word bigint")
         seen = model.scored(model.pairs.where(F.col("context") == int(key)))
-        chance = F.log10(model.openness() / model.size() * model.parent())
-        unseen = model.placed(asked.join(seen, ["context", "word"], "left_anti"), "left").select(chance.alias("score"))
+        unseen = model.placed(asked.join(seen, ["context", "word"], "left_anti"), "left").select(F.log10(model.chance()).alias("score"))
         assert abs(sum(10**r.score for r in seen.select("score").unionByName(unseen).collect()) - 1) < 1e-9
     assert all(r.score < 0 for r in language_model.scores(docs, model).collect())
 
@@ -39,3 +41,32 @@ def test_a_model_without_texts_is_uniform(spark):
     model = language_model.fit(spark.createDataFrame([], "text string"))
     docs = spark.createDataFrame([(1, "any word"), (2, None)], "doc_id bigint, text string")
     assert {r.doc_id: (r.n_tokens, r.n_known, r.score) for r in language_model.scores(docs, model).collect()} == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}
+
+
+def test_tables_follow_their_distribution():
+    # Brute force: seat five customers in every possible way; a new table has weight openness, an old one its size less the discount.
+    discount, openness, chances = 0.6, 0.7, np.zeros(6)
+    for choices in product(*(range(i + 1) for i in range(5))):
+        sizes, weight = [], 1.0
+        for place in choices:
+            if place > len(sizes):
+                weight = 0.0
+                break
+            if place == len(sizes):
+                sizes.append(1)
+                weight *= openness
+            else:
+                weight *= sizes[place] - discount
+                sizes[place] += 1
+        chances[len(sizes)] += weight
+    chances /= chances.sum()
+    n, y = np.full(200_000, 5), np.full(200_000, openness)
+    drawn = language_model.seat(n, y, discount, np.random.default_rng(1)).astype(int)
+    assert np.allclose(np.bincount(drawn, minlength=6) / len(n), chances, atol=0.005)
+
+
+def test_many_customers_take_about_as_many_tables_as_counted_exactly():
+    for discount, openness in ((0.5, 0.2), (0.5, 40.0), (0.8, 3.0), (0.8, 300.0)):
+        n, y, rng = np.full(2000, 1500), np.full(2000, openness), np.random.default_rng(1)
+        exact, limit = (language_model.seat(n, y, discount, rng, most).mean() for most in (1500, 500))
+        assert abs(exact - limit) < 0.1 * exact + 0.5
