@@ -2,9 +2,10 @@
 
 A bounded sample of labelled documents is turned into TF-IDF vectors over the
 words and word beginnings in it, of either label; terms that tell the labels apart
-weigh more.  Terms that many examples have are rows of a matrix, all others lie in
-an inverted index.  Together they give a text's cosine with every example, so the
-neighbours found are exact.
+weigh more.  An inverted index lists the examples of every term.  Long lists are cut
+into blocks of a few examples and know the greatest weight in each block, which bounds
+the cosines there.  A text looks only into blocks whose bound reaches its k-th best
+cosine so far, so the neighbours found are exact.
 
 Neighbours vote with weights that grow as their distance shrinks.  The votes of
 the examples themselves, each left out of its own vote, calibrate the share of
@@ -29,9 +30,18 @@ _EDGES = " \t.,;:!?\"'()[]{}*#%&$-_"
 
 def features(word: bytes) -> tuple[int, ...]:
     """Hashes of a word without its punctuation, and of its first four and five letters."""
-    plain = word.decode("utf-8", "replace").lower().strip(_EDGES)
-    names = [plain, *(f"{plain[:n]}-" for n in (4, 5) if len(plain) > n)] if plain else []
-    return tuple(xxhash.xxh3_64_intdigest(n) >> 1 for n in names)
+    if word.isascii():
+        # Bytes and letters are the same, which saves decoding.
+        plain, edges, mark = word.lower(), _EDGES.encode(), b"-"
+    else:
+        plain, edges, mark = word.decode("utf-8", "replace").lower(), _EDGES, "-"
+    plain = plain.strip(edges)
+    if not plain:
+        return ()
+    name = xxhash.xxh3_64_intdigest
+    if len(plain) > 5:
+        return name(plain) >> 1, name(plain[:4] + mark) >> 1, name(plain[:5] + mark) >> 1
+    return (name(plain) >> 1, name(plain[:4] + mark) >> 1) if len(plain) == 5 else (name(plain) >> 1,)
 
 
 class _WordFeatures(dict):
@@ -45,7 +55,7 @@ class _WordFeatures(dict):
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         found = features(word)
         if self.known is not None:
-            found = tuple(self.known[f] for f in found if f in self.known)
+            found = tuple([self.known[f] for f in found if f in self.known])
         if len(self) < self.limit:
             self[word] = found
         return found
@@ -57,11 +67,14 @@ class _WordFeatures(dict):
 
 
 class Neighbours:
-    """Index over labelled TF-IDF vectors of all their terms, with calibrated votes."""
+    """Block-max inverted index over labelled TF-IDF vectors of all their terms, with calibrated votes."""
+
+    block = 16
 
     def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int = 15, common: int = 2048):
         """examples: (id, label 0 or 1, features in order, their counts)."""
         self.k, n = k, len(examples)
+        self.blocks = -(-n // self.block)
         self.ids = np.array([e[0] for e in examples], np.int64)
         self.labels = np.array([e[1] for e in examples], float)
         sizes = np.array([len(e[2]) for e in examples], np.int64)
@@ -78,16 +91,25 @@ class Neighbours:
         weight = np.concatenate([np.empty(0, np.float32), *(
             self.vector(term[b - s : b], e[3]) for e, s, b in zip(examples, sizes, ends)
         )])
-        # Terms of many examples are rows of a matrix, others lists of places and weights.
+        # Examples of one label whose heaviest term is the same come together, so that blocks hold like ones.
+        heaviest = [term[b - s : b][np.argmax(weight[b - s : b])] if s else -1 for s, b in zip(sizes, ends)]
+        self.order = np.lexsort((np.array(heaviest, np.int64), self.labels))
+        place = np.empty(n, np.int32)
+        place[self.order] = np.arange(n)
+        at = place[at]
+        # The lists of the terms with most examples are laid out by block; the others hold places and weights.
         often = np.argsort(-df, kind="stable")[:common]
         self.row = np.full(len(self.known), -1, np.int32)
         self.row[often] = np.arange(len(often))
-        self.matrix = np.zeros((len(often), n), np.float32)
-        dense = self.row[term] >= 0
-        self.matrix[self.row[term[dense]], at[dense]] = weight[dense]
-        order = np.argsort(term[~dense], kind="stable")
-        self.at, self.weight = at[~dense][order], weight[~dense][order]
-        self.start = np.searchsorted(term[~dense][order], np.arange(len(self.known) + 1))
+        lists = np.zeros((len(often), self.blocks * self.block), np.float32)
+        long = self.row[term] >= 0
+        lists[self.row[term[long]], at[long]] = weight[long]
+        lists = lists.reshape(len(often), self.blocks, self.block)
+        self.greatest = lists.max(2)
+        self.lists = np.ascontiguousarray(lists.transpose(1, 0, 2))
+        order = np.argsort(term[~long], kind="stable")
+        self.at, self.weight = at[~long][order], weight[~long][order]
+        self.start = np.searchsorted(term[~long][order], np.arange(len(self.known) + 1))
         self.slope, self.shift = 1.0, 0.0
         self._calibrate([(term[b - s : b], e[3]) for e, s, b in zip(examples, sizes, ends)], sizes)
 
@@ -96,33 +118,52 @@ class Neighbours:
         weights = (1 + np.log(counts)) * self.weights[terms]
         return (weights / (np.sqrt((weights**2).sum()) or 1.0)).astype(np.float32)
 
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each text (terms, counts) with every example."""
-        shared = np.zeros((len(texts), len(self.matrix)), np.float32)
-        sums = np.zeros((len(texts), len(self.ids)), np.float32)
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Examples with the k greatest cosines to each text (terms, counts), and these; equal ones by number.
+
+        k must not exceed the number of examples.
+        """
+        rows = []
+        short = np.zeros((len(texts), self.blocks * self.block), np.float32)
+        shared = np.zeros((len(texts), len(self.greatest)), np.float32)
         for i, (terms, counts) in enumerate(texts):
-            weights, row = self.vector(terms, counts), self.row[terms]
-            shared[i, row[row >= 0]] = weights[row >= 0]
-            terms, weights = terms[row < 0], weights[row < 0]
+            weight, row = self.vector(terms, counts), self.row[terms]
+            rows.append(row[row >= 0])
+            shared[i, rows[-1]] = weight[row >= 0]
+            terms, weight = terms[row < 0], weight[row < 0]
             sizes = self.start[terms + 1] - self.start[terms]
             place = np.arange(sizes.sum()) + np.repeat(self.start[terms] - np.cumsum(sizes) + sizes, sizes)
             if len(place):
-                sums[i] = np.bincount(self.at[place], self.weight[place] * np.repeat(weights, sizes), len(self.ids))
-        return sums + shared @ self.matrix
-
-    def _votes(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples of each text, nearest first, and log odds of their toxic votes.
-
-        A vote weighs its cosine over its distance.
-        """
-        k = min(self.k, cosines.shape[1])
-        places = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        near = np.take_along_axis(cosines, places, 1)
-        order = np.lexsort((places, -near), axis=1)
-        places, near = np.take_along_axis(places, order, 1), np.take_along_axis(near, order, 1).astype(float)
+                short[i] = np.bincount(self.at[place], self.weight[place] * np.repeat(weight, sizes), short.shape[1])
+        short[:, len(self.ids) :] = -np.inf
+        short = short.reshape(len(texts), self.blocks, self.block)
+        # Rounding may put a sum above its bound by a little.
+        bounds = shared @ self.greatest + short.max(2) + 1e-5
+        # The blocks with the greatest bounds give k cosines, which the others must reach.
+        ahead = min(self.blocks, 1 + -(-k // self.block))
+        first = np.argpartition(-bounds, ahead - 1, axis=1)[:, :ahead]
+        least = np.empty(len(texts))
+        for i, blocks in enumerate(first):
+            sums = short[i, blocks] + np.tensordot(shared[i, rows[i]], self.lists[blocks[:, None], rows[i]], (0, 1))
+            least[i] = np.partition(sums, -k, axis=None)[-k] - 1e-5
+        found = np.full(short.shape, -np.inf, np.float32)
+        for b, lists in enumerate(self.lists):
+            some = np.flatnonzero(bounds[:, b] >= least)
+            found[some, b] = short[some, b] + shared[some] @ lists
+        found = found.reshape(len(texts), -1)
+        least = np.partition(found, -k, axis=1)[:, -k]
+        places, near = np.empty((len(texts), k), np.int64), np.empty((len(texts), k))
+        for i, cosines in enumerate(found):
+            at = np.flatnonzero(cosines >= least[i])
+            at = at[np.lexsort((self.order[at], -cosines[at]))[:k]]
+            places[i], near[i] = self.order[at], cosines[at]
+        return places, near
+
+    def _votes(self, places: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Log odds of the toxic votes among the nearest examples; a vote weighs its cosine over its distance."""
         weight = np.maximum(0, near) / (0.1 + np.maximum(0, 1 - near))
         toxic = (weight * self.labels[places]).sum(1)
-        return places, near, np.log((toxic + 0.05) / (weight.sum(1) - toxic + 0.05))
+        return np.log((toxic + 0.05) / (weight.sum(1) - toxic + 0.05))
 
     def _calibrate(self, texts: list, sizes: np.ndarray) -> None:
         """Fits probability = logistic(slope * vote + shift) to the examples' own votes, by Newton's method."""
@@ -133,9 +174,9 @@ class Neighbours:
             return
         votes = []
         for a in range(0, len(texts), 250):
-            cosines = self.cosines(texts[a : a + 250])
-            cosines[np.arange(len(cosines)), np.arange(a, a + len(cosines))] = 0
-            votes.append(self._votes(cosines)[2])
+            places, near = self.nearest(texts[a : a + 250], min(self.k + 1, len(texts)))
+            near[places == np.arange(a, a + len(places))[:, None]] = 0
+            votes.append(self._votes(places, near))
         x, fit = np.stack([np.concatenate(votes), np.ones(len(texts))], 1), np.array([1.0, 0.0])
         x, labels = x[sizes > 0], self.labels[sizes > 0]
         for _ in range(25):
@@ -148,8 +189,8 @@ class Neighbours:
         """For each text the probability of label 1 and the ids of the nearest examples, nearest first."""
         if not len(self.ids) or not texts:
             return np.full(len(texts), self.prior), [[] for _ in texts]
-        places, near, votes = self._votes(self.cosines(texts))
-        chance = 1 / (1 + np.exp(-np.clip(self.slope * votes + self.shift, -30, 30)))
+        places, near = self.nearest(texts, min(self.k, len(self.ids)))
+        chance = 1 / (1 + np.exp(-np.clip(self.slope * self._votes(places, near) + self.shift, -30, 30)))
         return np.where(near[:, 0] > 0, chance, self.prior), [self.ids[p[c > 0]].tolist() for p, c in zip(places, near)]
 
 

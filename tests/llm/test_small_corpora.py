@@ -153,7 +153,12 @@ def test_nearest_examples_are_exact_and_toxic_texts_are_found(spark):
         at = np.searchsorted(index.known, terms)
         dense[i, at] = index.vector(at, np.ones(len(at)))
     asked = [(np.searchsorted(index.known, t), np.ones(len(t))) for _, _, t in examples[:20]]
-    assert index.cosines(asked) == pytest.approx(dense[:20] @ dense.T, abs=1e-5)
+    for k in (1, 7, 40, 300):
+        places, near = index.nearest(asked, k)
+        cosines = dense[:20] @ dense.T
+        assert near == pytest.approx(-np.sort(-cosines, axis=1)[:, :k], abs=1e-5)
+        assert np.take_along_axis(cosines, places, 1) == pytest.approx(near, abs=1e-5)
+        assert all(len(set(p)) == k for p in places.tolist())
 
 
 def test_language_model_prefers_what_it_has_seen(spark):
