@@ -29,3 +29,9 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     kept = ids(docs)
     assert set(range(3, 40)) <= kept and None in kept
     assert len(kept & {0, 200}) == len(kept & {1, 201}) == len(kept & {2, 202}) == 1
+
+
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
