@@ -132,15 +132,19 @@ SELECT id, CAST(row_number() OVER w AS INTEGER), st, t, lead(t) OVER w FROM begu
 
 
 def duplicate_operation_ids(raw_lines: DataFrame) -> DataFrame:
-    """Payment ids on more than one batch line: lines, exact repeats, statuses, files, time span."""
+    """Payment ids on more than one batch line: lines, exact repeats, statuses, files, time span.
+
+    Lines move once, by payment, and all is counted there.  Of several distinct
+    counts Spark would copy every line for each, so files are counted as a set.
+    """
     rows = L.batch_lines(raw_lines).where(F.col("operation_id").rlike(parsing.UUID_PATTERN))
     rows = rows.withColumn("operation_id", parsing.normalised_id(F.col("operation_id")))
     ts = parsing.parse_timestamp(F.col("transaction_dt"))
-    agg = rows.groupBy("operation_id").agg(
+    agg = rows.repartition("operation_id").groupBy("operation_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.struct(*[F.col(c) for c in TRANSACTION_COLUMNS])).alias("_distinct"),
         F.array_sort(F.collect_set(parsing.normalised_status(F.col("status")))).alias("statuses"),
-        F.count_distinct("batch_file").alias("files"),
+        F.size(F.collect_set("batch_file")).cast("bigint").alias("files"),
         F.min(ts).alias("first_dt"),
         F.max(ts).alias("last_dt"),
     )
