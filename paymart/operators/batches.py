@@ -214,7 +214,11 @@ def split_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both come from one pass over the batch lines; staged plus rejected rows
     equal all batch lines.
     """
-    checked = L.with_problems(raw_lines)
+    return split_checked(L.with_problems(raw_lines))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """split_lines for lines that already have their reasons."""
     valid = checked.where(F.size("reasons") == 0).select(*parsing.typed_line_columns())
     rejected = checked.where(F.size("reasons") > 0).select(*TRANSACTION_COLUMNS, "batch_file", "reasons")
     return valid, rejected

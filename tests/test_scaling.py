@@ -58,3 +58,23 @@ def test_failure_scores_are_plain_columns(spark):
     by_type = scores.select((F.conv(F.substring("operation_id", 1, 8), 16, 10) % 3 == 0).alias("refund"), "score").collect()
     assert len(by_type) == 150
     assert min(r.score for r in by_type if r.refund) > 0.5 > max(r.score for r in by_type if not r.refund)
+
+
+def test_mart_stream_keeps_no_lines_in_memory(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "store"
+    folder.mkdir()
+    header = ",".join(TRANSACTION_COLUMNS) + "\n"
+    line = "00000001-0000-0000-0000-000000000000,1,2,420,russia,done,c2c_outgoing,10.00,2022-10-01 10:00:00\n"
+    (folder / "transactions_batch_1.csv").write_text(header + "no id" + line[36:])
+    quotes = lambda: spark.createDataFrame([], "date_update string, currency_code string, currency_code_with string, currency_with_div string")
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    out = SB.StreamStore(str(tmp_path / "out"))
+    # The first file has no valid line.
+    SB.maintain_mart(spark, str(folder), quotes, out).awaitTermination()
+    (folder / "transactions_batch_2.csv").write_text(header + line)
+    SB.maintain_mart(spark, str(folder), quotes, out).awaitTermination()
+    assert [r.cnt_transactions for r in spark.read.parquet(out.staging.mart).collect()] == [1]
+    assert not kept
