@@ -4,7 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from paymart.operators import models, payments
+from paymart.operators import graph, models, payments
 from paymart.schemas import TRANSACTION_COLUMNS
 from paymart.streaming import batches as SB
 
@@ -60,6 +60,20 @@ def test_failure_scores_are_plain_columns(spark):
     assert min(r.score for r in by_type if r.refund) > 0.5 > max(r.score for r in by_type if not r.refund)
 
 
+def test_edges_stay_in_place_while_ranks_move(spark):
+    edges = spark.range(40).select((F.col("id") % 7).alias("src"), (F.col("id") % 11).alias("dst"), F.lit(1).alias("w"))
+    graph.scratch.checkpoint_root(spark)
+    shares = graph._shares(edges)
+    shares.count()
+    ranks = spark.range(11).select(F.col("id").alias("node"), F.lit(0.1).alias("rank"))
+    plan = _plan(graph._received(shares.hint("merge"), ranks))
+    joined = plan[:plan.index("InMemoryRelation")]
+    shares.unpersist()
+    assert "SortMergeJoin" in joined
+    # One exchange for the ranks (below the cached edges in the plan) and one for what the nodes receive.
+    assert joined.count("Exchange hashpartitioning") == 1
+
+
 def test_mart_stream_keeps_no_lines_in_memory(spark, tmp_path, monkeypatch):
     folder = tmp_path / "store"
     folder.mkdir()
