@@ -60,6 +60,14 @@ def test_failure_scores_are_plain_columns(spark):
     assert min(r.score for r in by_type if r.refund) > 0.5 > max(r.score for r in by_type if not r.refund)
 
 
+def test_segments_do_not_read_the_lines_again(spark):
+    quotes = spark.createDataFrame([], "date_update string, currency_code string, currency_code_with string, currency_with_div string")
+    lines = _made_up_lines(spark, 60).withColumn("account_number_from", (F.col("amount").cast("double") + F.rand(1) * 1000).cast("int").cast("string"))
+    segments = models.sender_segments(lines, quotes)
+    assert "RLIKE" not in _plan(segments)
+    assert segments.agg(F.sum("lines")).first()[0] == 60
+
+
 def test_edges_stay_in_place_while_ranks_move(spark):
     edges = spark.range(40).select((F.col("id") % 7).alias("src"), (F.col("id") % 11).alias("dst"), F.lit(1).alias("w"))
     graph.scratch.checkpoint_root(spark)
