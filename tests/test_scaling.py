@@ -94,7 +94,7 @@ def test_mart_stream_keeps_no_lines_in_memory(spark, tmp_path, monkeypatch):
     persist = frame.persist
     monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or persist(self, *level))
     out = SB.StreamStore(str(tmp_path / "out"))
-    # The first file has no valid line.
+    # Both files are made up for the test; the first has no valid line.
     SB.maintain_mart(spark, str(folder), quotes, out).awaitTermination()
     (folder / "transactions_batch_2.csv").write_text(header + line)
     SB.maintain_mart(spark, str(folder), quotes, out).awaitTermination()
