@@ -23,23 +23,26 @@ def status_rank(status) -> F.Column:
     return F.when(status.isin(*FINAL_STATUSES), 2).when(status == "in_progress", 1).otherwise(0)
 
 
-def current_state(raw_lines: DataFrame) -> DataFrame:
+def current_state(raw_lines: DataFrame, first: F.Column | None = None) -> DataFrame:
     """Latest known state of every payment among valid raw lines; see payment_states."""
     valid = L.valid_lines(raw_lines)
-    return payment_states(valid.withColumn("operation_id", parsing.normalised_id(F.col("operation_id"))))
+    return payment_states(valid.withColumn("operation_id", parsing.normalised_id(F.col("operation_id"))), first)
 
 
-def payment_states(lines: DataFrame) -> DataFrame:
+def payment_states(lines: DataFrame, first: F.Column | None = None) -> DataFrame:
     """Latest known state of every payment, plus first_dt and the final line's type, from typed lines
     with lower-case ids.
 
     The latest line has the greatest transaction_dt; ties go to the higher
     status rank, then the greater status text, amount, currency and accounts.
+    With first, an expression over the lines, its least value for each payment is
+    the last column, found in the same pass.
     """
+    more = [] if first is None else [first.alias("first")]
     valid = lines.select(
         "operation_id", parsing.normalised_status(F.col("status")).alias("status"),
         "transaction_dt", "currency_code", "amount", "account_number_from", "account_number_to",
-        "transaction_type",
+        "transaction_type", *more,
     )
     latest = F.max(
         F.struct(
@@ -49,7 +52,8 @@ def payment_states(lines: DataFrame) -> DataFrame:
         )
     )
     agg = valid.groupBy("operation_id").agg(
-        latest.alias("_last"), F.count(F.lit(1)).alias("lines"), F.min("transaction_dt").alias("first_dt")
+        latest.alias("_last"), F.count(F.lit(1)).alias("lines"), F.min("transaction_dt").alias("first_dt"),
+        *[F.min("first").alias("first") for _ in more],
     )
     return agg.select(
         "operation_id",
@@ -63,6 +67,7 @@ def payment_states(lines: DataFrame) -> DataFrame:
         F.col("_last.status").isin(*FINAL_STATUSES).alias("is_final"),
         "first_dt",
         F.col("_last.transaction_type").alias("transaction_type"),
+        *["first" for _ in more],
     )
 
 

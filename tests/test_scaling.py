@@ -52,6 +52,12 @@ def test_lines_are_not_copied_to_count_duplicates(spark):
     assert {(r.lines, r.exact_repeats, r.files) for r in found.collect()} == {(2, 1, 1)} and found.count() == 4
 
 
+def test_payment_outcomes_read_the_lines_once(spark):
+    found = models.payment_outcomes(_made_up_lines(spark, 6))
+    assert "Join" not in _plan(found)
+    assert {(r.transaction_type, r.label) for r in found.collect()} == {("refund", 1.0), ("c2c_outgoing", 0.0)}
+
+
 def test_failure_scores_are_plain_columns(spark):
     scores = models.failed_payment_model(_made_up_lines(spark, 600))
     assert "UDF" not in _plan(scores) and "Join" not in _plan(scores)
