@@ -39,6 +39,20 @@ def test_many_small_files_arrive_together(spark, tmp_path):
     assert staged.select(SB.BATCH_COLUMN).distinct().count() == 1
 
 
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SB, "LISTING_TASKS", 4)
+    folder = tmp_path / "store"
+    folder.mkdir()
+    for i in range(60):
+        (folder / f"transactions_batch_{i}.csv").write_text(",".join(TRANSACTION_COLUMNS) + "\n")
+    query = SB.ingest_batches(spark, str(folder), SB.StreamStore(str(tmp_path / "out")))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    # Only Spark's own look at what arrived takes a task for every file.
+    assert sum(s is not None and s.numTasks == 60 for s in stages) == 1
+
+
 def test_days_get_few_files_from_many_tasks(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("day"))
     SB._write_batch(rows, str(tmp_path / "t"), 0, ("day",))
