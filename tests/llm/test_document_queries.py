@@ -11,7 +11,7 @@ from math import log10
 
 import pytest
 
-from paymart.llm import queries
+from paymart.llm import fingerprints, queries
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,14 @@ def test_document_fingerprints(spark, corpus):
     assert max(errors) < 0.2 and sum(errors) / len(errors) < 0.03
 
 
+def test_fingerprint_bins_are_found_without_a_search(spark):
+    """Searching a map for each of the bins took a third of the time."""
+    rows = spark.createDataFrame([(" x  Y\tz ",), ("",), (None,)], "text string")
+    marked = fingerprints.with_fingerprint(rows, "text", "mark")
+    assert [r.mark for r in marked.collect()] == ["1a" * 128, "00" * 128, "00" * 128]
+    assert "map_from_arrays" not in marked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_secret_report(spark, corpus):
     folder, docs = corpus
     found = _rows(queries.secret_report(spark, folder))
