@@ -4,6 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from paymart.functions import parsing
 from paymart.operators import graph, models, payments
 from paymart.schemas import TRANSACTION_COLUMNS
 from paymart.streaming import batches as SB
@@ -53,6 +54,14 @@ def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatc
     assert sum(s is not None and s.numTasks == 60 for s in stages) == 1
 
 
+def test_rules_of_lines_are_compiled(spark):
+    """Spark interprets everything inside the argument of a function that takes a lambda."""
+    lines = spark.createDataFrame([("no id",) + (None,) * (len(TRANSACTION_COLUMNS) - 1)], ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS))
+    checked = lines.select(parsing.broken_columns().alias("reasons"))
+    assert checked.first().reasons == sorted(TRANSACTION_COLUMNS)
+    assert "lambda" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_days_get_few_files_from_many_tasks(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("day"))
     SB._write_batch(rows, str(tmp_path / "t"), 0, ("day",))
