@@ -62,6 +62,13 @@ def test_rules_of_lines_are_compiled(spark):
     assert "lambda" not in checked._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_stream_sources_look_up_files_in_few_tasks(spark):
+    before = spark.conf.get(SB.LISTING_SETTING)
+    with SB.few_listing_tasks(spark):
+        assert int(spark.conf.get(SB.LISTING_SETTING)) == SB.LISTING_TASKS
+    assert spark.conf.get(SB.LISTING_SETTING) == before
+
+
 def test_days_get_few_files_from_many_tasks(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("day"))
     SB._write_batch(rows, str(tmp_path / "t"), 0, ("day",))
